@@ -25,6 +25,13 @@ def _same(a, b, tol: float) -> bool:
     b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
     if a_null or b_null:
         return a_null and b_null
+    if isinstance(a, pd.Timestamp) or isinstance(b, pd.Timestamp):
+        a, b = pd.Timestamp(a), pd.Timestamp(b)
+        if a.tzinfo is not None:
+            a = a.tz_convert("UTC").tz_localize(None)
+        if b.tzinfo is not None:
+            b = b.tz_convert("UTC").tz_localize(None)
+        return a == b
     if isinstance(a, float) or isinstance(b, float):
         a, b = float(a), float(b)
         if math.isinf(a) or math.isinf(b):
