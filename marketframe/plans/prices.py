@@ -276,3 +276,6 @@ SORT_PANEL_SQL = """
 SELECT row_nr, Ticker, Date,
   CAST(row_number() OVER (ORDER BY Ticker ASC NULLS LAST, Date ASC NULLS LAST, row_nr) AS BIGINT) AS pos
 FROM prices"""
+
+GROUP_TRANSFORM_SQL = f"""WITH {_SQL_RETURNS}
+SELECT row_nr, Ticker, Date, Close, Return AS value FROM ret"""
