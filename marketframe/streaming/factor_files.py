@@ -58,12 +58,17 @@ def ingest_available(spark: SparkSession, incoming: str, out: str, checkpoint: s
     return run_until_caught_up(start_factor_ingest(spark, incoming, out, checkpoint, files_per_batch))
 
 
+TABLE_SCHEMA = "dataset STRING, line_no BIGINT, Date DATE, mkt_rf DOUBLE, smb DOUBLE, hml DOUBLE, rf DOUBLE, batch BIGINT"
+REJECTED_SCHEMA = (
+    "dataset STRING, n_lines BIGINT, n_bad_lines BIGINT, first_bad_line BIGINT, reason STRING, batch BIGINT"
+)
+
+
 def factor_table(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/table").select(*TABLE_COLUMNS)
+    """The factor table of every file processed so far."""
+    return spark.read.schema(TABLE_SCHEMA).parquet(f"{out}/table").select(*TABLE_COLUMNS)
 
 
 def rejected_files(spark: SparkSession, out: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{out}/rejected")
-    except Exception:
-        return spark.createDataFrame([], "dataset STRING, n_lines BIGINT, n_bad_lines BIGINT, first_bad_line BIGINT, reason STRING, batch BIGINT")
+    """One row per rejected file, with the batch that processed it."""
+    return spark.read.schema(REJECTED_SCHEMA).parquet(f"{out}/rejected")

@@ -87,5 +87,12 @@ def refresh_available(spark: SparkSession, incoming: str, history: str, out: str
     return run_until_caught_up(start_feature_refresh(spark, incoming, history, out, checkpoint, files_per_batch=files_per_batch))
 
 
+FEATURE_SCHEMA = (
+    "row_nr BIGINT, Ticker STRING, Date STRING, Return DOUBLE, Volume BIGINT, ChangeVol DOUBLE, "
+    "LagVol BIGINT, ChangeLagVol DOUBLE, bucket INT"
+)
+
+
 def feature_table(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*FEATURE_COLUMNS)
+    """The current feature table."""
+    return spark.read.schema(FEATURE_SCHEMA).parquet(out).select(*FEATURE_COLUMNS)

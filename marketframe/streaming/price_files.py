@@ -70,10 +70,10 @@ def ingest_available(spark: SparkSession, incoming: str, table: str, checkpoint:
 
 def price_table(spark: SparkSession, table: str) -> DataFrame:
     """The typed price table written so far."""
-    rows = spark.read.parquet(table).where(~F.col("quarantined"))
+    rows = spark.read.parquet(table).where(F.col("quarantined").cast("string") == F.lit("false"))
     return rows.select(*[f.name for f in PRICE_SCHEMA.fields])
 
 
 def quarantined_lines(spark: SparkSession, table: str) -> DataFrame:
-    rows = spark.read.parquet(table).where(F.col("quarantined"))
+    rows = spark.read.parquet(table).where(F.col("quarantined").cast("string") == F.lit("true"))
     return rows.select("source_file", F.col(CORRUPT).alias("line"), BATCH)

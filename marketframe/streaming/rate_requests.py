@@ -68,5 +68,9 @@ def answer_available(spark: SparkSession, incoming: str, curves: str, out: str,
     return run_until_caught_up(start_rate_answers(spark, incoming, curves, out, checkpoint, files_per_batch))
 
 
+ANSWER_SCHEMA = "request_id BIGINT, curve_id BIGINT, maturity BIGINT, zero_rate DOUBLE, batch BIGINT"
+
+
 def answers(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*ANSWER_COLUMNS)
+    """Every answer written so far, one row per request."""
+    return spark.read.schema(ANSWER_SCHEMA).parquet(out).select(*ANSWER_COLUMNS)
