@@ -144,9 +144,9 @@ def next_value(
         *chunk, F.lead("__mf_head").over(_series_window(spec)).alias("__mf_next_head")
     )
     joined = local.join(carried, on=chunk, how="left")
-    return joined.withColumn(
-        out, F.when(F.col("__mf_is_last"), F.col("__mf_next_head")).otherwise(F.col("__mf_next"))
-    ).drop("__mf_next", "__mf_is_last", "__mf_next_head", *([] if keep_chunk_keys else [_DN, _DK, _BK]))
+    nxt = F.when(F.col("__mf_is_last"), F.col("__mf_next_head")).otherwise(F.col("__mf_next"))
+    kept = [c for c in keyed.columns if keep_chunk_keys or c not in (_DN, _DK, _BK)]
+    return joined.select(*kept, nxt.alias(out))
 
 
 def forward_log_return(
@@ -184,41 +184,48 @@ def _has_all_keys(spec: SeriesOrder) -> Column:
     return cond
 
 
-def volume_features(
+def lag_features(
     df: DataFrame,
-    volume: str = "Volume",
+    value: str,
     spec: SeriesOrder = SeriesOrder(),
-    lag_out: str = "LagVol",
-    change_out: str = "ChangeVol",
-    lag_change_out: str = "ChangeLagVol",
+    lag_out: str | None = "LagVol",
+    change_out: str | None = "ChangeVol",
+    lag_change_out: str | None = "ChangeLagVol",
+    fill: bool = True,
 ) -> DataFrame:
-    """Adds the lagged volume and the two volume changes within each series.
-
-    lag_out        previous row's volume (not filled), same type as ``volume``;
-    change_out     F / F' - 1, F the last non-NULL volume up to this row and
-                   F' that of the previous row (a forward-filled change);
-    lag_change_out the previous row's change_out.
-
-    The first row of a series has all three NULL.  Rows with a NULL series key
-    are dropped.  Division follows the IEEE rules of ``ratio``.
+    """Adds the lagged value and the two relative changes within each series.
+
+    lag_out        the previous row's value (never filled), same type as ``value``;
+    change_out     F / F' - 1, the relative change of this row over the previous;
+    lag_change_out the previous row's change_out, the change of the lagged series.
+
+    With ``fill`` (the default) F is the last non-NULL value up to this row and
+    F' that of the previous row, so a gap gives a change of 0 and the next row
+    compares with the last known value; without it F and F' are the row's and
+    the previous row's own values.  The first row of a series has all three
+    NULL.  Rows with a NULL series key are dropped.  Division follows the IEEE
+    rules of ``ratio``.  A name given as None leaves that column out.
     """
     keyed, chunk = _with_chunks(_series_rows(df, spec), spec)
     w1 = _chunk_window(chunk, spec)
-    vol = F.col(volume)
+    val = F.col(value)
     local = keyed.withColumns(
         {
             "__mf_i": F.row_number().over(w1),
-            "__mf_lv": F.lag(vol).over(w1),
-            "__mf_g0": F.last(vol, ignorenulls=True).over(w1.rowsBetween(_UNBOUNDED, 0)),
-            "__mf_g1": F.last(vol, ignorenulls=True).over(w1.rowsBetween(_UNBOUNDED, -1)),
-            "__mf_g2": F.last(vol, ignorenulls=True).over(w1.rowsBetween(_UNBOUNDED, -2)),
+            "__mf_lv": F.lag(val).over(w1),
+            "__mf_lv2": F.lag(val, 2).over(w1),
+            "__mf_g0": F.last(val, ignorenulls=True).over(w1.rowsBetween(_UNBOUNDED, 0)),
+            "__mf_g1": F.last(val, ignorenulls=True).over(w1.rowsBetween(_UNBOUNDED, -1)),
+            "__mf_g2": F.last(val, ignorenulls=True).over(w1.rowsBetween(_UNBOUNDED, -2)),
         }
     )
     tail = local.groupBy(*chunk).agg(
         F.max(
             F.struct(
                 F.col(spec.tiebreak).alias("t"),
-                vol.alias("v"),
+                val.alias("v"),
+                F.col("__mf_lv").alias("lv"),
+                F.col("__mf_i").alias("n"),
                 F.col("__mf_g0").alias("g0"),
                 F.col("__mf_g1").alias("g1"),
             )
@@ -228,33 +235,59 @@ def volume_features(
     carried = tail.select(
         *chunk,
         F.col("__mf_tail.g1").alias("__mf_tail_g1"),
-        # Last non-NULL volume before the chunk starts.
+        F.col("__mf_tail.lv").alias("__mf_tail_lv"),
+        F.col("__mf_tail.n").alias("__mf_tail_n"),
+        # Last non-NULL value before the chunk starts.
         F.last(F.col("__mf_tail.g0"), ignorenulls=True).over(w2.rowsBetween(_UNBOUNDED, -1)).alias("__mf_c"),
-        # Volume of the row just before the chunk starts.
+        # Value of the row just before the chunk starts.
         F.lag(F.col("__mf_tail.v")).over(w2).alias("__mf_p1"),
     )
     carried = carried.select(
         *chunk,
         "__mf_c",
         "__mf_p1",
-        # Filled volume two rows before the chunk starts.
+        # Filled value two rows before the chunk starts.
         F.lag(F.coalesce(F.col("__mf_tail_g1"), F.col("__mf_c"))).over(w2).alias("__mf_c2"),
+        # Value two rows before the chunk starts.
+        F.lag(F.when(F.col("__mf_tail_n") >= 2, F.col("__mf_tail_lv")).otherwise(F.col("__mf_p1"))).over(w2).alias("__mf_p2"),
     )
     j = local.join(carried, on=chunk, how="left")
     i = F.col("__mf_i")
     c = F.col("__mf_c")
-    g0 = F.coalesce(F.col("__mf_g0"), c)
-    g1 = F.coalesce(F.col("__mf_g1"), c)
-    g2 = F.when(i > 2, F.coalesce(F.col("__mf_g2"), c)).when(i == 2, c).otherwise(F.col("__mf_c2"))
-    out = j.withColumns(
-        {
-            lag_out: F.when(i == 1, F.col("__mf_p1")).otherwise(F.col("__mf_lv")),
-            change_out: change(g0, g1),
-            lag_change_out: change(g1, g2),
-        }
-    )
-    helpers = [c for c in out.columns if c.startswith("__mf_") and c not in (_DN, _DK, _BK)]
-    return out.drop(*helpers).drop(_DN, _DK, _BK)
+    p1 = F.col("__mf_p1")
+    lag1 = F.when(i == 1, p1).otherwise(F.col("__mf_lv"))
+    if fill:
+        cur = F.coalesce(F.col("__mf_g0"), c)
+        prev = F.coalesce(F.col("__mf_g1"), c)
+        prev2 = F.when(i > 2, F.coalesce(F.col("__mf_g2"), c)).when(i == 2, c).otherwise(F.col("__mf_c2"))
+    else:
+        cur, prev = val, lag1
+        prev2 = F.when(i > 2, F.col("__mf_lv2")).when(i == 2, p1).otherwise(F.col("__mf_p2"))
+    outputs = {}
+    if lag_out:
+        outputs[lag_out] = lag1
+    if change_out:
+        outputs[change_out] = change(cur, prev)
+    if lag_change_out:
+        outputs[lag_change_out] = change(prev, prev2)
+    original = [c for c in keyed.columns if c not in (_DN, _DK, _BK)]
+    return j.select(*original, *[e.alias(name) for name, e in outputs.items()])
+
+
+def volume_features(
+    df: DataFrame,
+    volume: str = "Volume",
+    spec: SeriesOrder = SeriesOrder(),
+    lag_out: str = "LagVol",
+    change_out: str = "ChangeVol",
+    lag_change_out: str = "ChangeLagVol",
+    fill: bool = True,
+) -> DataFrame:
+    """The study's volume features: lagged volume, volume change and lagged change.
+
+    See ``lag_features``; the changes are forward-filled unless ``fill`` is false.
+    """
+    return lag_features(df, volume, spec, lag_out, change_out, lag_change_out, fill)
 
 
 def lead_value(df: DataFrame, value: str, out: str, spec: SeriesOrder = SeriesOrder()) -> DataFrame:

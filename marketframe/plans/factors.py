@@ -48,20 +48,20 @@ def first_lines(lines: DataFrame, n: int = MONTHLY_LINES) -> DataFrame:
 
     Line numbers normally run 1, 2, 3, ... and the answer is simply
     ``line_no <= n``.  One aggregation checks that per dataset; datasets
-    whose numbers have gaps, repeats or start elsewhere are ranked by a
-    window instead, and only they pay for it.
+    whose numbers have gaps or start elsewhere are ranked by a window
+    instead, and only they pay for it.
     """
     no = F.col("line_no")
     shape = lines.groupBy("dataset").agg(
         F.count(F.when(no <= n, 1)).alias("k"),
         F.max(F.when(no <= n, no)).alias("top"),
-        F.countDistinct(F.when(no <= n, no)).alias("kd"),
         F.min(no).alias("low"),
         F.count(F.lit(1)).alias("all"),
     )
+    # (dataset, line_no) is unique, so k numbers up to top, starting at 1,
+    # are exactly 1..k.
     regular = (
         (F.col("low") >= 1)
-        & (F.col("k") == F.col("kd"))
         & (F.col("k") == F.coalesce(F.col("top"), F.lit(0)))
         & ((F.col("k") == n) | (F.col("all") == F.col("k")))
     )
@@ -162,3 +162,38 @@ SELECT dataset, CAST(line_no AS BIGINT) AS line_no,
   {_sql_cell('mkt_rf')} / 100 AS mkt_rf, {_sql_cell('smb')} / 100 AS smb,
   {_sql_cell('hml')} / 100 AS hml, {_sql_cell('rf')} AS rf
 FROM checked WHERE dataset IN (SELECT dataset FROM good)"""
+
+
+def factor_months(lines: DataFrame) -> DataFrame:
+    """Every factor line's period as the first day of its month (NULL when not yyyyMM)."""
+    return lines.select("dataset", "line_no", "period", year_month("period").alias("Date"))
+
+
+def factor_fractions(lines: DataFrame) -> DataFrame:
+    """Every factor line's cells as numbers: the three factors as fractions, rf in percent."""
+    return lines.select(
+        "dataset",
+        "line_no",
+        *[(from_percent(trimmed_decimal(c)) if c in SCALED else trimmed_decimal(c)).alias(c) for c in CELLS],
+    )
+
+
+def factor_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return factor_months(load_lines(spark, data_dir))
+
+
+def factor_fractions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return factor_fractions(load_lines(spark, data_dir))
+
+
+FACTOR_MONTHS_SQL = """
+SELECT dataset, line_no, period,
+  CASE WHEN coalesce(regexp_matches(trim(period), '^[0-9]{6}$') AND substr(trim(period), 5, 2) BETWEEN '01' AND '12', false)
+  THEN make_date(CAST(substr(trim(period), 1, 4) AS INTEGER), CAST(substr(trim(period), 5, 2) AS INTEGER), 1) END AS Date
+FROM factor_lines"""
+
+FACTOR_FRACTIONS_SQL = f"""
+SELECT dataset, line_no,
+  {_sql_cell('mkt_rf')} / 100 AS mkt_rf, {_sql_cell('smb')} / 100 AS smb,
+  {_sql_cell('hml')} / 100 AS hml, {_sql_cell('rf')} AS rf
+FROM factor_lines"""

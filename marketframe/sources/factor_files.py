@@ -2,64 +2,24 @@
 
 A factor file starts with the header ``,Mkt-RF,SMB,HML,RF`` (its first name
 blank), then monthly lines, then whatever the publisher appends.  Only the
-first N data lines count, in file order, so the reader must know each
-line's position in its file.  CSV has no row index: the position is built
-from the scan itself.  Lines are read as text with their file and the start
-of the file split that holds them; per split, rows are counted (a small
-table, one row per split) and offsets summed per file, which numbers every
-line without a window over whole files.  The cells are then parsed from the
-line text with Spark's CSV parser, so quoted commas stay inside their cell.
+first N data lines count, in file order, so the reader numbers the lines of
+each file from the scan itself (see ``marketframe.sources.lines``) and cuts
+before parsing.  The cells are then parsed from the line text with Spark's
+CSV parser, so quoted commas stay inside their cell.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.plans.factors import MONTHLY_LINES, FactorTable, normalise, write_factor_table
+from marketframe.sources.lines import first_data_lines, read_text_lines
 from marketframe.sources.storage import fresh_path
 
 LINE_SCHEMA = "period STRING, mkt_rf STRING, smb STRING, hml STRING, rf STRING"
 HEADER_LINES = 1
 
-_ID_BITS = 33
-
-
-def number_lines(text: DataFrame) -> DataFrame:
-    """Lines with ``file``, ``line_pos`` (1-based in the file) and ``value``.
-
-    ``text`` is a text scan, with its source columns ``file`` and
-    ``block_start`` taken at the scan.  Rows of one split are contiguous in
-    one scan task and in file order there.
-    """
-    tagged = text.withColumn("__mf_id", F.monotonically_increasing_id())
-    per_split = tagged.groupBy("file", "block_start").agg(
-        F.count(F.lit(1)).alias("__mf_n"), F.min("__mf_id").alias("__mf_first")
-    )
-    offsets = per_split.select(
-        "file",
-        "block_start",
-        "__mf_first",
-        F.coalesce(
-            F.sum("__mf_n").over(
-                Window.partitionBy("file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("__mf_offset"),
-    )
-    numbered = tagged.join(offsets, ["file", "block_start"])
-    pos = F.col("__mf_offset") + (F.col("__mf_id") - F.col("__mf_first")) + 1
-    return numbered.select("file", pos.cast("long").alias("line_pos"), "value")
-
-
-def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Text lines of the files with their file path and split start."""
-    return spark.read.text(paths).select(
-        F.input_file_name().alias("file"),
-        F.input_file_block_start().alias("block_start"),
-        "value",
-    )
-
 
 def dataset_name(file: F.Column) -> F.Column:
     """File name without its directory and its '.csv' extension."""
@@ -68,14 +28,11 @@ def dataset_name(file: F.Column) -> F.Column:
 
 def factor_lines_from_text(lines: DataFrame, n: int = MONTHLY_LINES) -> DataFrame:
     """The first n data lines of each file, parsed into the five text cells."""
-    numbered = number_lines(lines)
-    data = numbered.where(
-        (F.col("line_pos") > HEADER_LINES) & (F.col("line_pos") <= HEADER_LINES + n)
-    )
+    data = first_data_lines(lines, n, HEADER_LINES)
     cells = F.from_csv(F.col("value"), LINE_SCHEMA, {"quote": '"', "escape": '"', "nullValue": ""})
     return data.select(
         F.url_decode(dataset_name(F.col("file"))).alias("dataset"),
-        (F.col("line_pos") - HEADER_LINES).alias("line_no"),
+        "line_no",
         cells.alias("c"),
     ).select("dataset", "line_no", "c.*")
 
