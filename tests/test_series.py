@@ -192,3 +192,26 @@ def test_group_transform_context_must_fit(spark):
     df = spark.createDataFrame([(1, "d", 1.0, "A")], "row_nr long, Date string, Close double, Ticker string")
     with pytest.raises(ValueError):
         group_transform(df, lambda x: x, "Close", "v", lookback=5, chunk_rows=5)
+
+
+@settings(max_examples=10, deadline=None)
+@given(series_rows, st.integers(1, 3))
+def test_unfilled_changes_match_pandas(spark, rows, chunk_rows):
+    from marketframe.operators.series import lag_features
+
+    data = [(i + 1, d, v, t) for i, (t, d, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "row_nr long, Date string, Volume long, Ticker string")
+    out = lag_features(df, "Volume", SeriesOrder(chunk_rows=chunk_rows), "Lag", "Chg", "LagChg", fill=False)
+    got = {r["row_nr"]: r for r in out.collect()}
+    pdf = pd.DataFrame(data, columns=["row_nr", "Date", "Volume", "Ticker"])
+    pdf["Volume"] = pdf["Volume"].astype("float64")
+    for _, g in pdf.sort_values(["Date", "row_nr"], na_position="last").groupby("Ticker", sort=False):
+        with np.errstate(all="ignore"):
+            chg = g["Volume"].pct_change(fill_method=None)
+            lag = g["Volume"].shift(1)
+            lag_chg = lag.pct_change(fill_method=None)
+        for rn, c, lg, lc in zip(g["row_nr"], chg, lag, lag_chg):
+            r = got[rn]
+            assert _close(_as_value(r["Chg"]), _as_value(c)), (rn, r, c)
+            assert _close(_as_value(r["Lag"]), _as_value(lg)), (rn, r, lg)
+            assert _close(_as_value(r["LagChg"]), _as_value(lc)), (rn, r, lc)

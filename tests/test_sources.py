@@ -188,3 +188,21 @@ def test_curve_file_tree(spark, scratch):
         (3, d6, "EUR", 30, -0.25),
     ]
     assert rows == sorted(expected, key=key)
+
+
+def test_first_rows_ignore_a_trailer_of_another_shape(spark, scratch):
+    # Two bar lines made up for the test, then a trailer that would spoil
+    # type inference if it were read.
+    header = ",".join(f.name for f in PRICE_SCHEMA.fields)
+    lines = [
+        header,
+        "7,2000-01-03 00:00:00-05:00,1.5,2.0,1.0,1.75,100,0.0,0.0,QVZ,usa",
+        "8,2000-01-04 00:00:00-05:00,NaN,NaN,NaN,NaN,,0.0,0.0,QVZ,usa",
+        "",
+        "Copyright notice, all rights reserved",
+    ]
+    with open(f"{scratch}/p.csv", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    rows = files.read_csv_first_rows(spark, f"{scratch}/p.csv", 2, PRICE_SCHEMA).collect()
+    assert [(r["line_no"], r["row_nr"], r["Close"], r["Ticker"]) for r in rows] == [(1, 7, 1.75, "QVZ"), (2, 8, None, "QVZ")]
+    assert files.rename_first_column(spark.createDataFrame([(1, 2)], "_c0 long, b long"), "Date").columns == ["Date", "b"]
