@@ -340,23 +340,28 @@ def group_transform(
         )
     )
     by = list(spec.by)
-    keyed = _series_rows(numbered, spec)
-    spread = keyed.select(
+    carried = [c for c in numbered.columns if c not in (*by, "pos")]
+    spread = _series_rows(numbered, spec).select(
         *by,
         "pos",
-        F.col(value).alias("__mf_v"),
+        *carried,
         home.alias("__mf_home"),
         F.explode(pieces).alias("__mf_piece"),
     )
-    out_schema = f"pos long, `{out}` {out_type}"
+    fields = [numbered.schema[c] for c in (*by, "pos", *carried)]
+    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + f", `{out}` {out_type}"
+    names = [f.name for f in fields]
 
     def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos", kind="stable")
-        result = fn(pdf["__mf_v"].reset_index(drop=True))
+        pdf = pdf.sort_values("pos", kind="stable").reset_index(drop=True)
+        result = pd.Series(fn(pdf[value].copy())).reset_index(drop=True)
         mine = (pdf["__mf_home"] == pdf["__mf_piece"]).to_numpy()
-        return pd.DataFrame(
-            {"pos": pdf["pos"].to_numpy()[mine], out: pd.Series(result).to_numpy()[mine]}
-        )
+        kept = pdf.loc[mine, names].reset_index(drop=True)
+        kept[out] = result[mine].reset_index(drop=True)
+        return kept
 
+    # Every row leaves the Python step once, from its home piece, with its
+    # columns, so no join back to the numbered rows is needed.
     results = spread.groupBy(*by, "__mf_piece").applyInPandas(apply, schema=out_schema)
-    return numbered.join(results, on="pos", how="left")
+    keyless = numbered.where(~_has_all_keys(spec)).withColumn(out, F.lit(None).cast(out_type))
+    return results.unionByName(keyless).select(*numbered.columns, out)
