@@ -66,6 +66,50 @@ def _bucket(at: Column, min_x: Column, width: Column) -> Column:
     return F.floor((at - min_x).cast("double") / width).cast("long")
 
 
+# Width in x of the bands points are ranked in (at most this many points each).
+RANK_BAND = 4096
+
+
+def _ranked_points(per_x: DataFrame, curve: str, x: str, payload: tuple[str, ...]) -> DataFrame:
+    """Each point with its rank k0 in the curve and the next point (x1, <p>1)."""
+    band = F.floor(F.col(x) / F.lit(RANK_BAND)).cast("long")
+    pts = per_x.select(curve, x, *payload, band.alias("__mf_band"))
+    w1 = Window.partitionBy(curve, "__mf_band").orderBy(F.col(x).asc())
+    local = pts.select(
+        curve,
+        "__mf_band",
+        F.col(x).alias("x0"),
+        F.row_number().over(w1).cast("long").alias("__mf_k"),
+        F.lead(F.col(x)).over(w1).alias("__mf_x1"),
+        *[F.col(p).alias(f"{p}0") for p in payload],
+        *[F.lead(F.col(p)).over(w1).alias(f"__mf_{p}1") for p in payload],
+    )
+    heads = pts.groupBy(curve, "__mf_band").agg(
+        F.count(F.lit(1)).alias("__mf_n"),
+        F.min(F.struct(F.col(x).alias("x"), *[F.col(p).alias(p) for p in payload])).alias("__mf_head"),
+    )
+    w2 = Window.partitionBy(curve).orderBy("__mf_band")
+    carried = heads.select(
+        curve,
+        "__mf_band",
+        F.coalesce(F.sum("__mf_n").over(w2.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__mf_before"),
+        F.lead("__mf_head").over(w2).alias("__mf_next"),
+    )
+    j = local.join(carried, [curve, "__mf_band"])
+    last_in_band = F.col("__mf_x1").isNull()
+    return j.select(
+        curve,
+        "x0",
+        (F.col("__mf_before") + F.col("__mf_k")).alias("k0"),
+        F.when(last_in_band, F.col("__mf_next.x")).otherwise(F.col("__mf_x1")).alias("x1"),
+        *[f"{p}0" for p in payload],
+        *[
+            F.when(last_in_band, F.col(f"__mf_next.{p}")).otherwise(F.col(f"__mf_{p}1")).alias(f"{p}1")
+            for p in payload
+        ],
+    )
+
+
 def segments(
     per_x: DataFrame,
     stats: DataFrame,
@@ -76,19 +120,14 @@ def segments(
     """Segments (x0, x1] between consecutive points, listed per bucket touched.
 
     Columns: curve, bucket, x0, x1, k0 (1-based rank of x0 in its curve), and
-    ``<p>0``, ``<p>1`` for every payload column.  The rank needs one window
-    per curve over its distinct points; repeated rows were removed before by
-    a map-side-combined aggregation.
+    ``<p>0``, ``<p>1`` for every payload column.  ``per_x`` holds distinct
+    integer x per curve, so a band of ``RANK_BAND`` consecutive x values holds
+    at most that many points: ranks and next points are taken per (curve,
+    band) by a window, and carried across bands by a per-curve window over
+    one summary row per band.  No task sorts a whole curve.
     """
-    w = Window.partitionBy(curve).orderBy(F.col(x).asc())
-    ranked = per_x.select(
-        curve,
-        F.col(x).alias("x0"),
-        F.row_number().over(w).cast("long").alias("k0"),
-        F.lead(F.col(x)).over(w).alias("x1"),
-        *[F.col(p).alias(f"{p}0") for p in payload],
-        *[F.lead(F.col(p)).over(w).alias(f"{p}1") for p in payload],
-    ).where(F.col("x1").isNotNull())
+    ranked = _ranked_points(per_x, curve, x, payload)
+    ranked = ranked.where(F.col("x1").isNotNull())
     sized = ranked.join(stats.select(curve, "min_x", "max_x", "n_points"), curve)
     width = bucket_width(F.col("min_x"), F.col("max_x"), F.col("n_points"))
     first = _bucket(F.col("x0") + 1, F.col("min_x"), width)

@@ -121,3 +121,20 @@ def test_zero_rates_match_brute_force(spark, points, requests):
         exp = _brute([(d, r) for cc, d, r in points if cc == c], m)
         g = got[i + 1]
         assert (g is None and exp is None) or (g is not None and exp is not None and math.isclose(g, exp, rel_tol=1e-12, abs_tol=1e-15)), (c, m, g, exp)
+
+
+def test_narrow_rank_bands_give_the_same_answers(spark, monkeypatch):
+    from marketframe.operators import curves
+
+    pts = _points(spark, [(d, d / 10.0) for d in (1, 2, 3, 5, 8, 13, 21, 34, 55, 89)])
+    mats = list(range(-1, 92))
+    req = _requests(spark, [(1, m) for m in mats])
+    wide_rates = {r["maturity"]: r["zero_rate"] for r in R.zero_rates(req, pts).collect()}
+    wide_index = {r["maturity"]: r["insertion_index"] for r in R.curve_insertion_index(req, pts).collect()}
+    monkeypatch.setattr(curves, "RANK_BAND", 3)
+    narrow_rates = {r["maturity"]: r["zero_rate"] for r in R.zero_rates(req, pts).collect()}
+    narrow_index = {r["maturity"]: r["insertion_index"] for r in R.curve_insertion_index(req, pts).collect()}
+    assert narrow_rates == wide_rates and narrow_index == wide_index
+    days = [1, 2, 3, 5, 8, 13, 21, 34, 55, 89]
+    assert narrow_index == {m: sum(d < m for d in days) for m in mats}
+    assert narrow_rates[89] == 8.9 / 100 and narrow_rates[1] is None and narrow_rates[90] is None
