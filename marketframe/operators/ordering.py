@@ -49,7 +49,3 @@ def number_rows(
         "__mf_id", "__mf_part", "__mf_offset"
     )
 
-
-def sort_series(df: DataFrame, keys: list[str], tiebreak: str) -> list[Column]:
-    """Ascending, NULLs-last order on ``keys`` with a unique ``tiebreak``."""
-    return [*[F.col(k).asc_nulls_last() for k in keys], F.col(tiebreak).asc()]
