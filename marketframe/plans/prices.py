@@ -147,7 +147,7 @@ def sort_panel(prices: DataFrame, path: str | None = None) -> DataFrame:
     return number_rows(prices.select("row_nr", "Ticker", "Date"), order, path=path)
 
 
-def reference_return_transform(close):
+def study_return_transform(close):
     """The study's per-ticker transform: ln(next close / close)."""
     import numpy as np
 
@@ -155,7 +155,7 @@ def reference_return_transform(close):
         return np.log(close.shift(-1) / close)
 
 
-def transformed_closes(prices: DataFrame, fn=reference_return_transform, lookahead: int = 1) -> DataFrame:
+def transformed_closes(prices: DataFrame, fn=study_return_transform, lookahead: int = 1) -> DataFrame:
     """A user's length-preserving function applied to every ticker's closes."""
     bars = prices.select("row_nr", "Ticker", "Date", null_nan("Close").alias("Close"))
     out = group_transform(bars, fn, "Close", "value", "double", TICKER_SERIES, lookahead=lookahead)

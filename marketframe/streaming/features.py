@@ -13,7 +13,7 @@ micro-batch
 The feature table never holds a stale copy of a row, rows are never dropped
 for being late, and a replayed batch rewrites the same partitions.  The
 number of touched buckets is at most ``buckets``, which bounds the one list
-the driver handles.
+Spark's driver handles.
 """
 
 from __future__ import annotations

@@ -32,7 +32,7 @@ def test_interpolation_golden_values(spark):
     assert got[7] is None and got[3636] is None and got[None] is None
 
 
-def test_reference_formula_at_30_days(spark):
+def test_hand_formula_at_30_days(spark):
     # The hand computation: 0.149258 + (0.217175 - 0.149258) / (44 - 16) * (30 - 16), in percent.
     expected = (0.149258 + ((0.217175 - 0.149258) / (44 - 16)) * (30 - 16)) / 100
     got = R.zero_rate_at(_points(spark, FIVE), 1, 30).collect()

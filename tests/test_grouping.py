@@ -41,7 +41,7 @@ def _exchanges(spark):
     return spark.createDataFrame(rows, "pos long, exchange_group string, exchange_code long, country string")
 
 
-def test_reference_grouping(spark):
+def test_exercise_grouping(spark):
     df = _exchanges(spark).repartition(5)
     got = exchange_groups(df).orderBy("first_pos").collect()
     assert [r["exchange_group"] for r in got] == list(EXPECTED)
