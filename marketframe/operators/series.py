@@ -8,20 +8,26 @@ A plain ``Window.partitionBy("Ticker")`` puts a whole ticker into one task.
 One symbol shared by many listings can hold a large share of the panel, so
 the operators here split every series into *chunks* and work in two levels:
 
-1. rows are hash-partitioned by chunk, ``(series keys, date, tiebreak div K)``,
-   and a window inside each chunk computes what the chunk can see alone;
+1. rows are hash-partitioned by chunk and a window inside each chunk computes
+   what the chunk can see alone;
 2. a one-row-per-chunk summary, built by a map-side-combined aggregation on
    the same partitioning, runs through a small per-series window that carries
    values across chunk boundaries, and is joined back on the chunk key.
 
-A chunk holds at most K rows, even when one date of one ticker repeats a
-million times, and the summary of a series has at most one row per distinct
-date (plus one per K rows), so no task ever holds an unbounded group.
+A chunk is a run of consecutive rows of one series: normally all rows whose
+order text shares a prefix (a month of 'YYYY-MM-DD ...' dates), so the
+summary is about twenty times smaller than the series.  A narrow counting
+pass finds the prefixes holding more than ``chunk_rows`` rows; only those are
+split further, by full order value and by ``tiebreak div chunk_rows``, so a
+chunk never holds more than ``chunk_rows`` rows even when one date of one
+ticker repeats a million times.  The list of split prefixes is checked
+against a size limit before it is broadcast; beyond the limit every prefix is
+split, which is as correct and only makes the summary larger.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,15 +51,20 @@ class SeriesOrder:
     tiebreak: a unique, non-null integer column that orders equal ``order``
         values (a line number).
     chunk_rows: the most rows one chunk may hold.
+    prefix_len: length of the order-text prefix that forms a coarse chunk.
+    max_split_chunks: the most coarse chunks that may be listed for splitting
+        and broadcast; more than that and every chunk is split.
     """
 
     by: tuple[str, ...] = ("Ticker",)
     order: str = "Date"
     tiebreak: str = "row_nr"
     chunk_rows: int = DEFAULT_CHUNK_ROWS
+    prefix_len: int = 7
+    max_split_chunks: int = 100_000
 
     def with_by(self, *by: str) -> SeriesOrder:
-        return SeriesOrder(tuple(by), self.order, self.tiebreak, self.chunk_rows)
+        return SeriesOrder(tuple(by), self.order, self.tiebreak, self.chunk_rows, self.prefix_len, self.max_split_chunks)
 
     def sort_columns(self) -> list[Column]:
         return [
@@ -78,30 +89,78 @@ def _default_for(dtype: T.DataType) -> Column:
     raise TypeError(f"unsupported order column type {dtype.simpleString()}")
 
 
-def _with_chunks(df: DataFrame, spec: SeriesOrder) -> tuple[DataFrame, list[str]]:
+_CK, _HOT = "__mf_coarse", "__mf_split"
+
+
+def _coarse(spec: SeriesOrder, dtype: T.DataType) -> Column:
+    c = F.col(spec.order)
+    if isinstance(dtype, T.StringType):
+        c = F.substring(c, 1, spec.prefix_len)
+    return F.coalesce(c, _default_for(dtype))
+
+
+def _chunks_to_split(source: DataFrame, spec: SeriesOrder, dtype: T.DataType) -> list | None:
+    """Coarse chunks with more than ``chunk_rows`` rows, or None when too many.
+
+    One narrow, map-side-combined count over the series keys and the order
+    prefix; at most ``max_split_chunks + 1`` keys reach Spark's driver.
+    """
+    counts = _series_rows(source, spec).groupBy(
+        *spec.by, F.col(spec.order).isNull().alias(_DN), _coarse(spec, dtype).alias(_CK)
+    ).count()
+    big = counts.where(F.col("count") > F.lit(spec.chunk_rows)).select(*spec.by, _DN, _CK)
+    rows = big.limit(spec.max_split_chunks + 1).collect()
+    return None if len(rows) > spec.max_split_chunks else rows
+
+
+def _with_chunks(
+    df: DataFrame, spec: SeriesOrder, split_source: DataFrame | None = None
+) -> tuple[DataFrame, list[str]]:
     """Adds non-null chunk key columns; returns the frame and the key names.
 
-    The order column is split into an is-NULL flag and a NULL-free value so
-    the chunk key joins with plain equality and sorts NULLs last.
+    The order column is split into an is-NULL flag and a NULL-free key so the
+    chunk key joins with plain equality and sorts NULLs last.  Chunk keys sort
+    in series order: a coarse key (an order prefix) sorts before the full
+    values that start with it, and prefixes partition the binary order.
+    ``split_source`` holds the same series rows as ``df`` (or more) and is
+    cheaper to count, such as the scan ``df`` was derived from.
     """
     chunk = [*spec.by, _DN, _DK, _BK]
     if all(c in df.columns for c in (_DN, _DK, _BK)):
         # Already keyed by an earlier series operator with the same order:
         # keeping the columns keeps the hash partitioning they came with.
         return df, chunk
-    order_type = df.schema[spec.order].dataType
-    keyed = df.withColumns(
+    dtype = df.schema[spec.order].dataType
+    fine = F.coalesce(F.col(spec.order), _default_for(dtype))
+    block = F.floor(F.col(spec.tiebreak) / F.lit(spec.chunk_rows)).cast("long")
+    to_split = _chunks_to_split(split_source if split_source is not None else df, spec, dtype)
+    if to_split is None:
+        keyed = df.withColumns({_DN: F.col(spec.order).isNull(), _DK: fine, _BK: block})
+        return keyed, chunk
+    keyed = df.withColumns({_DN: F.col(spec.order).isNull(), _CK: _coarse(spec, dtype)})
+    split = F.lit(False)
+    if to_split:
+        key_schema = T.StructType([keyed.schema[c] for c in (*spec.by, _DN, _CK)])
+        listed = df.sparkSession.createDataFrame(to_split, key_schema).withColumn(_HOT, F.lit(True))
+        # At most max_split_chunks rows, checked above.
+        keyed = keyed.join(F.broadcast(listed), on=[*spec.by, _DN, _CK], how="left")
+        split = F.coalesce(F.col(_HOT), F.lit(False))
+    keyed = keyed.withColumns(
         {
-            _DN: F.col(spec.order).isNull(),
-            _DK: F.coalesce(F.col(spec.order), _default_for(order_type)),
-            _BK: F.floor(F.col(spec.tiebreak) / F.lit(spec.chunk_rows)).cast("long"),
+            _DK: F.when(split, fine).otherwise(F.col(_CK)),
+            _BK: F.when(split, block).otherwise(F.lit(0).cast("long")),
         }
     )
-    return keyed, chunk
+    return keyed.select(*df.columns, _DN, _DK, _BK), chunk
+
+
+def _order_key(spec: SeriesOrder, df: DataFrame) -> Column:
+    """The order value with NULL replaced; rows of one chunk are all NULL or none."""
+    return F.coalesce(F.col(spec.order), _default_for(df.schema[spec.order].dataType))
 
 
 def _chunk_window(chunk: list[str], spec: SeriesOrder):
-    return Window.partitionBy(*chunk).orderBy(F.col(spec.tiebreak).asc())
+    return Window.partitionBy(*chunk).orderBy(F.col(spec.order).asc_nulls_last(), F.col(spec.tiebreak).asc())
 
 
 def _series_window(spec: SeriesOrder):
@@ -137,9 +196,8 @@ def next_value(
             "__mf_is_last": F.lead(F.col(spec.tiebreak)).over(w1).isNull(),
         }
     )
-    heads = local.groupBy(*chunk).agg(
-        F.min(F.struct(F.col(spec.tiebreak).alias("t"), F.col(value).alias("v")))["v"].alias("__mf_head")
-    )
+    first = F.struct(_order_key(spec, keyed).alias("o"), F.col(spec.tiebreak).alias("t"), F.col(value).alias("v"))
+    heads = local.groupBy(*chunk).agg(F.min(first)["v"].alias("__mf_head"))
     carried = heads.select(
         *chunk, F.lead("__mf_head").over(_series_window(spec)).alias("__mf_next_head")
     )
@@ -192,6 +250,7 @@ def lag_features(
     change_out: str | None = "ChangeVol",
     lag_change_out: str | None = "ChangeLagVol",
     fill: bool = True,
+    split_source: DataFrame | None = None,
 ) -> DataFrame:
     """Adds the lagged value and the two relative changes within each series.
 
@@ -205,8 +264,10 @@ def lag_features(
     the previous row's own values.  The first row of a series has all three
     NULL.  Rows with a NULL series key are dropped.  Division follows the IEEE
     rules of ``ratio``.  A name given as None leaves that column out.
+    ``split_source`` is a cheaper frame with the same series rows, counted to
+    find the chunks to split (see ``_with_chunks``).
     """
-    keyed, chunk = _with_chunks(_series_rows(df, spec), spec)
+    keyed, chunk = _with_chunks(_series_rows(df, spec), spec, split_source)
     w1 = _chunk_window(chunk, spec)
     val = F.col(value)
     local = keyed.withColumns(
@@ -222,6 +283,7 @@ def lag_features(
     tail = local.groupBy(*chunk).agg(
         F.max(
             F.struct(
+                _order_key(spec, keyed).alias("o"),
                 F.col(spec.tiebreak).alias("t"),
                 val.alias("v"),
                 F.col("__mf_lv").alias("lv"),
@@ -282,12 +344,13 @@ def volume_features(
     change_out: str = "ChangeVol",
     lag_change_out: str = "ChangeLagVol",
     fill: bool = True,
+    split_source: DataFrame | None = None,
 ) -> DataFrame:
     """The study's volume features: lagged volume, volume change and lagged change.
 
     See ``lag_features``; the changes are forward-filled unless ``fill`` is false.
     """
-    return lag_features(df, volume, spec, lag_out, change_out, lag_change_out, fill)
+    return lag_features(df, volume, spec, lag_out, change_out, lag_change_out, fill, split_source)
 
 
 def lead_value(df: DataFrame, value: str, out: str, spec: SeriesOrder = SeriesOrder()) -> DataFrame:

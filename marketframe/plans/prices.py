@@ -83,8 +83,8 @@ def _kept(returns: DataFrame, country: str, lo: str, hi: str) -> DataFrame:
 FEATURE_COLUMNS = ["Return", "Volume", "ChangeVol", "LagVol", "ChangeLagVol"]
 
 
-def _features(kept: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    return volume_features(kept, "Volume", TICKER_SERIES.with_by(*by))
+def _features(kept: DataFrame, by: tuple[str, ...], split_source: DataFrame | None = None) -> DataFrame:
+    return volume_features(kept, "Volume", TICKER_SERIES.with_by(*by), split_source=split_source)
 
 
 def ticker_features(
@@ -115,10 +115,10 @@ def all_country_features(prices: DataFrame, lo: str = LO, hi: str = HI) -> DataF
     (country, ticker).  Country names are taken exactly as written.
     """
     returns = drop_chunk_keys(_returns_from(prices, lo, keep_keyless=False))
-    kept = returns.where(
-        F.col("Ticker").isNotNull() & F.col("Country").isNotNull() & in_period(lo, hi)
-    )
-    return _features(kept, ("Country", "Ticker")).select(
+    keep = F.col("Ticker").isNotNull() & F.col("Country").isNotNull() & in_period(lo, hi)
+    # The kept bars are counted on the scan, not on the returns they carry.
+    counted = prices.select("row_nr", "Date", "Ticker", "Country").where(keep)
+    return _features(returns.where(keep), ("Country", "Ticker"), counted).select(
         "row_nr", "Country", "Ticker", "Date", *FEATURE_COLUMNS
     )
 

@@ -22,10 +22,12 @@ def test_ticker_filter_and_columns_reach_the_scan(spark, sf001):
 def test_features_stay_in_the_jvm_and_split_hot_tickers(spark, sf001):
     plan = _plan(P.panel_features(P.load_prices(spark, sf001)))
     assert not any(node in plan for node in PYTHON_NODES)
-    # Raw rows are shuffled by chunk (ticker, date, line block), never by ticker alone.
+    # Raw rows are shuffled by chunk (ticker, order key: a month or, for a hot
+    # month, a date and line block), never by ticker alone; a block that is
+    # constant because no month is hot drops out of the partitioning.
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     assert exchanges
-    raw = [e for e in exchanges if "__mf_block" in e]
+    raw = [e for e in exchanges if "__mf_order_key" in e]
     assert raw, exchanges
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 

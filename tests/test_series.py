@@ -117,20 +117,29 @@ def _as_value(x):
 series_rows = st.lists(
     st.tuples(
         st.sampled_from(["A", "B", "C"]),
-        st.sampled_from(["d1", "d2", "d3", "d4", None]),
+        st.sampled_from(["2000-01-03", "2000-01-10", "2000-01", "2000-02-01", "2001", None]),
         st.one_of(st.none(), st.integers(0, 3)),
     ),
     min_size=1,
     max_size=40,
 )
 
+# Chunking: prefix length of a coarse chunk, and how many chunks may be listed
+# for splitting (0 forces the path where every chunk is split).
+chunkings = st.tuples(st.integers(1, 4), st.sampled_from([1, 4, 7, 12]), st.sampled_from([0, 1, 100]))
 
-@settings(max_examples=12, deadline=None)
-@given(series_rows, st.integers(1, 4))
-def test_volume_features_match_pandas(spark, rows, chunk_rows):
+
+def _spec(chunking) -> SeriesOrder:
+    rows, prefix, listed = chunking
+    return SeriesOrder(chunk_rows=rows, prefix_len=prefix, max_split_chunks=listed)
+
+
+@settings(max_examples=16, deadline=None)
+@given(series_rows, chunkings)
+def test_volume_features_match_pandas(spark, rows, chunking):
     data = [(i + 1, d, v, t) for i, (t, d, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "row_nr long, Date string, Volume long, Ticker string")
-    spec = SeriesOrder(chunk_rows=chunk_rows)
+    spec = _spec(chunking)
     got = {r["row_nr"]: r for r in volume_features(df, "Volume", spec).collect()}
     pdf = pd.DataFrame(data, columns=["row_nr", "Date", "Volume", "Ticker"]).astype({"Volume": "Int64"})
     pdf["Volume"] = pdf["Volume"].astype("float64")
@@ -149,18 +158,18 @@ def test_volume_features_match_pandas(spark, rows, chunk_rows):
     st.lists(
         st.tuples(
             st.sampled_from(["A", "B", None]),
-            st.sampled_from(["d1", "d2", "d3", None]),
+            st.sampled_from(["2000-01-03", "2000-01-10", "2000-02-01", "2000", None]),
             st.one_of(st.none(), st.sampled_from([0.0, 1.0, 2.5, -1.0])),
         ),
         min_size=1,
         max_size=30,
     ),
-    st.integers(1, 3),
+    chunkings,
 )
-def test_forward_return_matches_pandas(spark, rows, chunk_rows):
+def test_forward_return_matches_pandas(spark, rows, chunking):
     data = [(i + 1, d, c, t) for i, (t, d, c) in enumerate(rows)]
     df = spark.createDataFrame(data, "row_nr long, Date string, Close double, Ticker string")
-    got = {r["row_nr"]: r["Return"] for r in forward_log_return(df, spec=SeriesOrder(chunk_rows=chunk_rows)).collect()}
+    got = {r["row_nr"]: r["Return"] for r in forward_log_return(df, spec=_spec(chunking)).collect()}
     pdf = pd.DataFrame(data, columns=["row_nr", "Date", "Close", "Ticker"])
     pdf["Close"] = pdf["Close"].astype("float64")
     pdf = pdf.sort_values(["Ticker", "Date", "row_nr"], na_position="last")
@@ -195,13 +204,13 @@ def test_group_transform_context_must_fit(spark):
 
 
 @settings(max_examples=10, deadline=None)
-@given(series_rows, st.integers(1, 3))
-def test_unfilled_changes_match_pandas(spark, rows, chunk_rows):
+@given(series_rows, chunkings)
+def test_unfilled_changes_match_pandas(spark, rows, chunking):
     from marketframe.operators.series import lag_features
 
     data = [(i + 1, d, v, t) for i, (t, d, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "row_nr long, Date string, Volume long, Ticker string")
-    out = lag_features(df, "Volume", SeriesOrder(chunk_rows=chunk_rows), "Lag", "Chg", "LagChg", fill=False)
+    out = lag_features(df, "Volume", _spec(chunking), "Lag", "Chg", "LagChg", fill=False)
     got = {r["row_nr"]: r for r in out.collect()}
     pdf = pd.DataFrame(data, columns=["row_nr", "Date", "Volume", "Ticker"])
     pdf["Volume"] = pdf["Volume"].astype("float64")
