@@ -26,6 +26,8 @@ from marketframe.functions.columns import (
 from marketframe.sources.storage import fresh_path, write_table
 
 MONTHLY_LINES = 1188
+# Line numbers per ranking block of a dataset with irregular numbering.
+LINE_BLOCK = 1 << 16
 CELLS = ("mkt_rf", "smb", "hml", "rf")
 SCALED = ("mkt_rf", "smb", "hml")
 TABLE_COLUMNS = ["dataset", "line_no", "Date", *CELLS]
@@ -43,13 +45,14 @@ def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/factor_lines.parquet")
 
 
-def first_lines(lines: DataFrame, n: int = MONTHLY_LINES) -> DataFrame:
+def first_lines(lines: DataFrame, n: int = MONTHLY_LINES, block: int = LINE_BLOCK) -> DataFrame:
     """The n lines with the smallest line_no of every dataset.
 
     Line numbers normally run 1, 2, 3, ... and the answer is simply
     ``line_no <= n``.  One aggregation checks that per dataset; datasets
-    whose numbers have gaps or start elsewhere are ranked by a window
-    instead, and only they pay for it.
+    whose numbers have gaps, copies or start elsewhere are ranked instead,
+    and only they pay for it (see ``_ranked_first_lines``; ``block`` is its
+    ranking block).
     """
     no = F.col("line_no")
     shape = lines.groupBy("dataset").agg(
@@ -68,13 +71,37 @@ def first_lines(lines: DataFrame, n: int = MONTHLY_LINES) -> DataFrame:
     flags = shape.select("dataset", regular.alias("regular"))
     simple = lines.join(flags.where("regular"), "dataset", "left_semi").where((no >= 1) & (no <= n))
     odd = lines.join(flags.where(~F.col("regular")), "dataset", "left_semi")
-    ranked = (
-        odd.dropDuplicates(["dataset", "line_no"])
-        .withColumn("__mf_rank", F.row_number().over(Window.partitionBy("dataset").orderBy(no)))
-        .where(F.col("__mf_rank") <= n)
-        .drop("__mf_rank")
+    return simple.unionByName(_ranked_first_lines(odd, n, block))
+
+
+def _ranked_first_lines(lines: DataFrame, n: int, block: int = LINE_BLOCK) -> DataFrame:
+    """The n smallest distinct line numbers of every dataset, by ranking.
+
+    Lines are counted per (dataset, block of ``block`` line numbers) by a
+    map-side-combined aggregation; a per-dataset window over those counts,
+    one row per block, gives how many lines come before each block.  Only
+    blocks starting before the n-th line are ranked, each by its own window
+    of at most ``block`` lines, so no task holds a whole dataset.
+    """
+    no = F.col("line_no")
+    distinct = lines.dropDuplicates(["dataset", "line_no"]).withColumn(
+        "__mf_blk", F.floor(no / F.lit(block)).cast("long")
+    )
+    counts = distinct.groupBy("dataset", "__mf_blk").agg(F.count(F.lit(1)).alias("__mf_n"))
+    by_block = Window.partitionBy("dataset").orderBy("__mf_blk").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(
+        "dataset",
+        "__mf_blk",
+        F.coalesce(F.sum("__mf_n").over(by_block), F.lit(0)).alias("__mf_before"),
+    ).where(F.col("__mf_before") < F.lit(n))
+    in_block = Window.partitionBy("dataset", "__mf_blk").orderBy(no)
+    rank = F.col("__mf_before") + F.row_number().over(in_block)
+    return (
+        distinct.join(before, ["dataset", "__mf_blk"])
+        .withColumn("__mf_rank", rank)
+        .where(F.col("__mf_rank") <= F.lit(n))
+        .drop("__mf_blk", "__mf_before", "__mf_rank")
     )
-    return simple.unionByName(ranked)
 
 
 def normalise(taken: DataFrame) -> FactorTable:
