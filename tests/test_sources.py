@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketframe.sources import curve_files, factor_files, files
+from marketframe.sources.feather import batch_ranges
 from marketframe.sources.schemas import PRICE_SCHEMA
 
 # A small security master, made up for the test: padded and lower-case text,
@@ -53,8 +54,21 @@ def test_read_file_formats_agree(spark, table_files):
 
 
 def test_feather_is_split_by_record_batch(spark, table_files):
-    df = files.read_file(spark, f"{table_files}/t.feather")
-    assert df.rdd.getNumPartitions() == 3
+    # Three one-row batches: one partition each under a tiny target size,
+    # one partition for the whole small file under the default.
+    split = files.read_feather(spark, f"{table_files}/t.feather", partition_bytes=1)
+    assert split.rdd.getNumPartitions() == 3
+    assert _rows(split) == _rows(files.read_file(spark, f"{table_files}/t.csv"))
+    assert files.read_file(spark, f"{table_files}/t.feather").rdd.getNumPartitions() == 1
+
+
+def test_feather_batch_ranges_cover_every_batch_once():
+    for n, size, target in [(1, 10, 100), (10, 1000, 250), (7, 700, 1), (5, 0, 10), (1000, 10**6, 4096)]:
+        ranges = batch_ranges(n, size, target)
+        assert [i for a, b in ranges for i in range(a, b)] == list(range(n))
+        assert all(b > a for a, b in ranges)
+    assert batch_ranges(0, 100, 10) == []
+    assert len(batch_ranges(10, 1000, 250)) == 5
 
 
 def test_missing_and_unsupported_paths(spark, table_files):
