@@ -43,3 +43,13 @@ def test_group_transform_is_the_only_python_step(spark, sf001):
     plan = _plan(P.transformed_closes(P.load_prices(spark, sf001)))
     assert "FlatMapGroupsInPandas" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_factor_lines_are_ranked_in_blocks_never_per_whole_dataset(spark, odd_dir):
+    from marketframe.plans import factors as FT
+
+    # The ranking path is in every plan; which datasets take it is decided by the data.
+    plan = _plan(FT.factor_table(FT.load_lines(spark, odd_dir)).table)
+    specs = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
+    assert specs
+    assert all("__mf_blk" in s for s in specs), specs
