@@ -49,27 +49,29 @@ def first_lines(lines: DataFrame, n: int = MONTHLY_LINES, block: int = LINE_BLOC
     """The n lines with the smallest line_no of every dataset.
 
     Line numbers normally run 1, 2, 3, ... and the answer is simply
-    ``line_no <= n``.  One aggregation checks that per dataset; datasets
-    whose numbers have gaps, copies or start elsewhere are ranked instead,
-    and only they pay for it (see ``_ranked_first_lines``; ``block`` is its
-    ranking block).
+    ``line_no <= n``.  Two map-side-combined aggregations check that per
+    dataset; datasets whose numbers have gaps, copies or start elsewhere are
+    ranked instead, and only they pay for it (see ``_ranked_first_lines``;
+    ``block`` is its ranking block).
     """
     no = F.col("line_no")
-    shape = lines.groupBy("dataset").agg(
-        F.count(F.when(no <= n, 1)).alias("k"),
-        F.max(F.when(no <= n, no)).alias("top"),
-        F.min(no).alias("low"),
-        F.count(F.lit(1)).alias("all"),
+    in_range = (no >= 1) & (no <= n)
+    # Distinct numbers in 1..n with their copies: at most n rows per dataset.
+    pairs = lines.where(in_range).groupBy("dataset", "line_no").agg(F.count(F.lit(1)).alias("copies"))
+    taken = pairs.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("k"), F.max("line_no").alias("top"), F.max("copies").alias("copies")
     )
-    # (dataset, line_no) is unique, so k numbers up to top, starting at 1,
-    # are exactly 1..k.
+    bounds = lines.groupBy("dataset").agg(F.min(no).alias("low"), F.max(no).alias("high"))
+    # k distinct numbers in 1..top, without copies, are exactly 1..k; they are
+    # the first n lines when k = n or when no line lies beyond n.
     regular = (
         (F.col("low") >= 1)
-        & (F.col("k") == F.coalesce(F.col("top"), F.lit(0)))
-        & ((F.col("k") == n) | (F.col("all") == F.col("k")))
+        & (F.coalesce(F.col("copies"), F.lit(2)) == 1)
+        & (F.col("k") == F.col("top"))
+        & ((F.col("k") == n) | (F.col("high") <= n))
     )
-    flags = shape.select("dataset", regular.alias("regular"))
-    simple = lines.join(flags.where("regular"), "dataset", "left_semi").where((no >= 1) & (no <= n))
+    flags = bounds.join(taken, "dataset", "left").select("dataset", F.coalesce(regular, F.lit(False)).alias("regular"))
+    simple = lines.join(flags.where("regular"), "dataset", "left_semi").where(in_range)
     odd = lines.join(flags.where(~F.col("regular")), "dataset", "left_semi")
     return simple.unionByName(_ranked_first_lines(odd, n, block))
 

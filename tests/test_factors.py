@@ -41,3 +41,20 @@ def test_ranked_first_lines_spread_over_blocks(spark):
     lines = spark.createDataFrame(data, SCHEMA)
     got = FT._ranked_first_lines(lines, 3, block=10).select("line_no").collect()
     assert sorted(r["line_no"] for r in got) == [5, 17, 40]
+
+
+def test_copies_and_gaps_never_pass_for_regular_numbering(spark):
+    # Each dataset fools a check that counts lines without their copies.
+    cases = {
+        "copy_and_gap": [1, 2, 2, 4],
+        "copies_only": [2, 2, 2, 4],
+        "copied_regular": [1, 1, 2, 3],
+        "tail_beyond_n": [1, 2, 9],
+        "from_zero": [0, 1, 2],
+    }
+    data = [(d, no, "200001", "1", "1", "1", "1") for d, nos in cases.items() for no in nos]
+    lines = spark.createDataFrame(data, SCHEMA)
+    got = FT.first_lines(lines, 4, block=2).select("dataset", "line_no").collect()
+    assert len(got) == len(set(got))
+    rows = [(d, no) for d, nos in cases.items() for no in nos]
+    assert {(r["dataset"], r["line_no"]) for r in got} == _expected(rows, 4)
