@@ -224,3 +224,22 @@ def test_unfilled_changes_match_pandas(spark, rows, chunking):
             assert _close(_as_value(r["Chg"]), _as_value(c)), (rn, r, c)
             assert _close(_as_value(r["Lag"]), _as_value(lg)), (rn, r, lg)
             assert _close(_as_value(r["LagChg"]), _as_value(lc)), (rn, r, lc)
+
+
+def test_no_chunk_exceeds_chunk_rows_under_a_hot_ticker(spark):
+    from marketframe.operators import series as S
+
+    # One ticker holds most rows; one of its months and one of its dates are hot.
+    rows = [(i, "2000-01-05", 1, "HOT") for i in range(1, 41)]
+    rows += [(100 + i, f"2000-01-{10 + i % 9:02d}", 1, "HOT") for i in range(30)]
+    rows += [(200 + i, f"2000-{2 + i % 3:02d}-01", 1, "HOT") for i in range(6)]
+    rows += [(300, None, 1, "HOT"), (301, "2000-01-05", 1, "cold")]
+    df = spark.createDataFrame(rows, "row_nr long, Date string, Volume long, Ticker string")
+    for listed in (0, 100):
+        spec = SeriesOrder(chunk_rows=7, max_split_chunks=listed)
+        keyed, chunk = S._with_chunks(df, spec)
+        sizes = [r["count"] for r in keyed.groupBy(*chunk).count().collect()]
+        assert max(sizes) <= 7 and sum(sizes) == len(rows)
+        # Months under the limit stay whole: February to April are one chunk each.
+        if listed:
+            assert sum(1 for s in sizes if s == 2) == 3
