@@ -1,5 +1,7 @@
 """Row positions in a total order, against sorting in plain Python."""
 
+import uuid
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -20,6 +22,6 @@ def test_positions_follow_the_order(spark, scratch, ks, parts):
     rows = [(i, k) for i, k in enumerate(ks)]
     df = spark.createDataFrame(rows, "id long, k string").repartition(parts)
     order = [F.col("k").asc_nulls_last(), F.col("id").asc()]
-    got = {r["id"]: r["pos"] for r in number_rows(df, order, path=f"{scratch}/p{parts}-{len(ks)}").collect()}
+    got = {r["id"]: r["pos"] for r in number_rows(df, order, path=f"{scratch}/{uuid.uuid4().hex}").collect()}
     expected = sorted(rows, key=lambda r: (r[1] is None, r[1] or "", r[0]))
     assert got == {r[0]: i + 1 for i, r in enumerate(expected)}
