@@ -18,11 +18,14 @@ A chunk is a run of consecutive rows of one series: normally all rows whose
 order text shares a prefix (a month of 'YYYY-MM-DD ...' dates), so the
 summary is about twenty times smaller than the series.  A narrow counting
 pass finds the prefixes holding more than ``chunk_rows`` rows; only those are
-split further, by full order value and by ``tiebreak div chunk_rows``, so a
-chunk never holds more than ``chunk_rows`` rows even when one date of one
-ticker repeats a million times.  The list of split prefixes is checked
-against a size limit before it is broadcast; beyond the limit every prefix is
-split, which is as correct and only makes the summary larger.
+split further, level by level: a hot month into its days, a hot day into its
+full order values and ``tiebreak div chunk_rows`` blocks.  So a chunk never
+holds more than ``chunk_rows`` rows, even when one date of one ticker repeats
+a million times, and a hot month of distinct timestamps still gives one
+summary row per day, not per row.  The list of hot prefixes is checked
+against a size limit before it is broadcast; beyond the limit every row is
+keyed by its full value and block, which is as correct and only makes the
+summary larger.
 """
 
 from __future__ import annotations
@@ -51,20 +54,23 @@ class SeriesOrder:
     tiebreak: a unique, non-null integer column that orders equal ``order``
         values (a line number).
     chunk_rows: the most rows one chunk may hold.
-    prefix_len: length of the order-text prefix that forms a coarse chunk.
-    max_split_chunks: the most coarse chunks that may be listed for splitting
-        and broadcast; more than that and every chunk is split.
+    prefix_lens: increasing lengths of the order-text prefixes that form
+        chunks, coarsest first (a month, then a day of 'YYYY-MM-DD ...').
+    max_split_chunks: the most hot prefixes that may be listed and
+        broadcast; more than that and every row is keyed by its full value.
     """
 
     by: tuple[str, ...] = ("Ticker",)
     order: str = "Date"
     tiebreak: str = "row_nr"
     chunk_rows: int = DEFAULT_CHUNK_ROWS
-    prefix_len: int = 7
+    prefix_lens: tuple[int, ...] = (7, 10)
     max_split_chunks: int = 100_000
 
     def with_by(self, *by: str) -> SeriesOrder:
-        return SeriesOrder(tuple(by), self.order, self.tiebreak, self.chunk_rows, self.prefix_len, self.max_split_chunks)
+        return SeriesOrder(
+            tuple(by), self.order, self.tiebreak, self.chunk_rows, self.prefix_lens, self.max_split_chunks
+        )
 
     def sort_columns(self) -> list[Column]:
         return [
@@ -89,27 +95,45 @@ def _default_for(dtype: T.DataType) -> Column:
     raise TypeError(f"unsupported order column type {dtype.simpleString()}")
 
 
-_CK, _HOT = "__mf_coarse", "__mf_split"
+_LEVEL, _HOT = "__mf_level", "__mf_hot"
 
 
-def _coarse(spec: SeriesOrder, dtype: T.DataType) -> Column:
-    c = F.col(spec.order)
-    if isinstance(dtype, T.StringType):
-        c = F.substring(c, 1, spec.prefix_len)
-    return F.coalesce(c, _default_for(dtype))
+def _level_keys(spec: SeriesOrder, dtype: T.DataType) -> list[Column]:
+    """NULL-free chunk keys from coarsest to finest, before the full value.
 
+    Text orders get one key per prefix length; other orders have no levels
+    and are chunked by full value (and block) directly.
+    """
+    if not isinstance(dtype, T.StringType):
+        return []
+    return [F.coalesce(F.substring(F.col(spec.order), 1, n), _default_for(dtype)) for n in spec.prefix_lens]
 
-def _chunks_to_split(source: DataFrame, spec: SeriesOrder, dtype: T.DataType) -> list | None:
-    """Coarse chunks with more than ``chunk_rows`` rows, or None when too many.
 
-    One narrow, map-side-combined count over the series keys and the order
-    prefix; at most ``max_split_chunks + 1`` keys reach Spark's driver.
+def _hot_prefixes(source: DataFrame, spec: SeriesOrder, levels: list[Column]) -> list | None:
+    """(series keys, NULL flag, level, prefix) of every prefix holding more
+    than ``chunk_rows`` rows, or None when there are more than
+    ``max_split_chunks`` of them.
+
+    One narrow, map-side-combined count with a grouping set per level; at
+    most ``max_split_chunks + 1`` keys reach Spark's driver.
     """
-    counts = _series_rows(source, spec).groupBy(
-        *spec.by, F.col(spec.order).isNull().alias(_DN), _coarse(spec, dtype).alias(_CK)
-    ).count()
-    big = counts.where(F.col("count") > F.lit(spec.chunk_rows)).select(*spec.by, _DN, _CK)
-    rows = big.limit(spec.max_split_chunks + 1).collect()
+    names = [f"__mf_p{i}" for i in range(len(levels))]
+    keys = [*spec.by, _DN]
+    rows = _series_rows(source, spec).select(
+        *spec.by, F.col(spec.order).isNull().alias(_DN), *[c.alias(n) for c, n in zip(levels, names)]
+    )
+    # One aggregation (one shuffle) counts every level: a grouping set per level.
+    counts = rows.groupingSets([[*keys, n] for n in names], *keys, *names).agg(
+        F.count(F.lit(1)).alias("n"), *[F.grouping(n).alias(f"{n}_absent") for n in names]
+    )
+    level = F.lit(None).cast("int")
+    key = F.lit(None).cast("string")
+    for i, n in reversed(list(enumerate(names))):
+        present = F.col(f"{n}_absent") == 0
+        level = F.when(present, F.lit(i)).otherwise(level)
+        key = F.when(present, F.col(n)).otherwise(key)
+    hot = counts.where(F.col("n") > F.lit(spec.chunk_rows)).select(*keys, level.alias(_LEVEL), key.alias(_DK))
+    rows = hot.limit(spec.max_split_chunks + 1).collect()
     return None if len(rows) > spec.max_split_chunks else rows
 
 
@@ -119,11 +143,13 @@ def _with_chunks(
     """Adds non-null chunk key columns; returns the frame and the key names.
 
     The order column is split into an is-NULL flag and a NULL-free key so the
-    chunk key joins with plain equality and sorts NULLs last.  Chunk keys sort
-    in series order: a coarse key (an order prefix) sorts before the full
-    values that start with it, and prefixes partition the binary order.
-    ``split_source`` holds the same series rows as ``df`` (or more) and is
-    cheaper to count, such as the scan ``df`` was derived from.
+    chunk key joins with plain equality and sorts NULLs last.  A row's key is
+    its prefix at the first level that is not hot, else its full value with
+    a tiebreak block.  Keys sort in series order: every key is a prefix of
+    its rows' order text, and where two rows' keys differ their texts differ
+    within the shorter key, in the same direction.  ``split_source`` holds
+    the same series rows as ``df`` (or more) and is cheaper to count, such as
+    the scan ``df`` was derived from.
     """
     chunk = [*spec.by, _DN, _DK, _BK]
     if all(c in df.columns for c in (_DN, _DK, _BK)):
@@ -133,23 +159,36 @@ def _with_chunks(
     dtype = df.schema[spec.order].dataType
     fine = F.coalesce(F.col(spec.order), _default_for(dtype))
     block = F.floor(F.col(spec.tiebreak) / F.lit(spec.chunk_rows)).cast("long")
-    to_split = _chunks_to_split(split_source if split_source is not None else df, spec, dtype)
-    if to_split is None:
+    source = split_source if split_source is not None else df
+    levels = _level_keys(spec, dtype)
+    hot = _hot_prefixes(source, spec, levels) if levels else None
+    if hot is None:
+        # No prefix levels (not a text order) or too many hot prefixes.
         keyed = df.withColumns({_DN: F.col(spec.order).isNull(), _DK: fine, _BK: block})
         return keyed, chunk
-    keyed = df.withColumns({_DN: F.col(spec.order).isNull(), _CK: _coarse(spec, dtype)})
-    split = F.lit(False)
-    if to_split:
-        key_schema = T.StructType([keyed.schema[c] for c in (*spec.by, _DN, _CK)])
-        listed = df.sparkSession.createDataFrame(to_split, key_schema).withColumn(_HOT, F.lit(True))
-        # At most max_split_chunks rows, checked above.
-        keyed = keyed.join(F.broadcast(listed), on=[*spec.by, _DN, _CK], how="left")
-        split = F.coalesce(F.col(_HOT), F.lit(False))
+    keyed = df.withColumn(_DN, F.col(spec.order).isNull())
+    flags = []
+    for i, key in enumerate(levels):
+        listed = [r for r in hot if r[_LEVEL] == i]
+        name = f"__mf_h{i}"
+        if not listed:
+            flags.append(F.lit(False))
+            continue
+        key_schema = T.StructType(
+            [*[keyed.schema[c] for c in spec.by], keyed.schema[_DN], T.StructField(_DK, T.StringType(), False)]
+        )
+        table = df.sparkSession.createDataFrame(
+            [(*[r[c] for c in spec.by], r[_DN], r[_DK]) for r in listed], key_schema
+        ).withColumn(name, F.lit(True))
+        # At most max_split_chunks rows in all, checked above.
+        keyed = keyed.withColumn(_DK, key).join(F.broadcast(table), on=[*spec.by, _DN, _DK], how="left").drop(_DK)
+        flags.append(F.coalesce(F.col(name), F.lit(False)))
+    key_expr = fine
+    for key, is_hot in reversed(list(zip(levels, flags))):
+        key_expr = F.when(~is_hot, key).otherwise(key_expr)
+    all_hot = flags[-1]
     keyed = keyed.withColumns(
-        {
-            _DK: F.when(split, fine).otherwise(F.col(_CK)),
-            _BK: F.when(split, block).otherwise(F.lit(0).cast("long")),
-        }
+        {_DK: key_expr, _BK: F.when(all_hot, block).otherwise(F.lit(0).cast("long"))}
     )
     return keyed.select(*df.columns, _DN, _DK, _BK), chunk
 

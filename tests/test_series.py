@@ -124,14 +124,18 @@ series_rows = st.lists(
     max_size=40,
 )
 
-# Chunking: prefix length of a coarse chunk, and how many chunks may be listed
-# for splitting (0 forces the path where every chunk is split).
-chunkings = st.tuples(st.integers(1, 4), st.sampled_from([1, 4, 7, 12]), st.sampled_from([0, 1, 100]))
+# Chunking: rows per chunk, the prefix lengths of the chunk levels, and how
+# many hot prefixes may be listed (0 forces keying every row by full value).
+chunkings = st.tuples(
+    st.integers(1, 4),
+    st.sampled_from([(1,), (4,), (7,), (12,), (4, 7), (7, 10), (1, 4, 9)]),
+    st.sampled_from([0, 1, 100]),
+)
 
 
 def _spec(chunking) -> SeriesOrder:
     rows, prefix, listed = chunking
-    return SeriesOrder(chunk_rows=rows, prefix_len=prefix, max_split_chunks=listed)
+    return SeriesOrder(chunk_rows=rows, prefix_lens=prefix, max_split_chunks=listed)
 
 
 @settings(max_examples=16, deadline=None)
@@ -240,6 +244,9 @@ def test_no_chunk_exceeds_chunk_rows_under_a_hot_ticker(spark):
         keyed, chunk = S._with_chunks(df, spec)
         sizes = [r["count"] for r in keyed.groupBy(*chunk).count().collect()]
         assert max(sizes) <= 7 and sum(sizes) == len(rows)
-        # Months under the limit stay whole: February to April are one chunk each.
+        # Months under the limit stay whole (February to April, one chunk each);
+        # the hot January splits into its nine cool days and the hot day's six
+        # line blocks; the NULL date and the cold ticker add one chunk each.
         if listed:
             assert sum(1 for s in sizes if s == 2) == 3
+            assert len(sizes) == 3 + 9 + 6 + 2
