@@ -49,19 +49,31 @@ def first_lines(lines: DataFrame, n: int = MONTHLY_LINES, block: int = LINE_BLOC
     """The n lines with the smallest line_no of every dataset.
 
     Line numbers normally run 1, 2, 3, ... and the answer is simply
-    ``line_no <= n``.  Two map-side-combined aggregations check that per
-    dataset; datasets whose numbers have gaps, copies or start elsewhere are
+    ``line_no <= n``.  Two small map-side-combined aggregations over one
+    scan check that per dataset; datasets whose numbers have gaps, copies or start elsewhere are
     ranked instead, and only they pay for it (see ``_ranked_first_lines``;
     ``block`` is its ranking block).
     """
     no = F.col("line_no")
     in_range = (no >= 1) & (no <= n)
-    # Distinct numbers in 1..n with their copies: at most n rows per dataset.
-    pairs = lines.where(in_range).groupBy("dataset", "line_no").agg(F.count(F.lit(1)).alias("copies"))
-    taken = pairs.groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("k"), F.max("line_no").alias("top"), F.max("copies").alias("copies")
+    # One scan, one shuffle: per (dataset, number in 1..n) the copies of each
+    # number (at most n groups per dataset), and per dataset the bounds.
+    counted = lines.select("dataset", no, F.when(in_range, no).alias("__mf_in"))
+    sets = counted.groupingSets([["dataset", "__mf_in"], ["dataset"]], "dataset", "__mf_in").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("line_no").alias("low"),
+        F.max("line_no").alias("high"),
+        F.grouping("__mf_in").alias("__mf_whole"),
+    )
+    number = (F.col("__mf_whole") == 0) & F.col("__mf_in").isNotNull()
+    whole = F.col("__mf_whole") == 1
+    shape = sets.groupBy("dataset").agg(
+        F.count(F.when(number, 1)).alias("k"),
+        F.max(F.when(number, F.col("__mf_in"))).alias("top"),
+        F.max(F.when(number, F.col("copies"))).alias("copies"),
+        F.min(F.when(whole, F.col("low"))).alias("low"),
+        F.max(F.when(whole, F.col("high"))).alias("high"),
     )
-    bounds = lines.groupBy("dataset").agg(F.min(no).alias("low"), F.max(no).alias("high"))
     # k distinct numbers in 1..top, without copies, are exactly 1..k; they are
     # the first n lines when k = n or when no line lies beyond n.
     regular = (
@@ -70,7 +82,7 @@ def first_lines(lines: DataFrame, n: int = MONTHLY_LINES, block: int = LINE_BLOC
         & (F.col("k") == F.col("top"))
         & ((F.col("k") == n) | (F.col("high") <= n))
     )
-    flags = bounds.join(taken, "dataset", "left").select("dataset", F.coalesce(regular, F.lit(False)).alias("regular"))
+    flags = shape.select("dataset", F.coalesce(regular, F.lit(False)).alias("regular"))
     simple = lines.join(flags.where("regular"), "dataset", "left_semi").where(in_range)
     odd = lines.join(flags.where(~F.col("regular")), "dataset", "left_semi")
     return simple.unionByName(_ranked_first_lines(odd, n, block))
