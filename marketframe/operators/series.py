@@ -95,7 +95,7 @@ def _default_for(dtype: T.DataType) -> Column:
     raise TypeError(f"unsupported order column type {dtype.simpleString()}")
 
 
-_LEVEL, _HOT = "__mf_level", "__mf_hot"
+_LEVEL = "__mf_level"
 
 
 def _level_keys(spec: SeriesOrder, dtype: T.DataType) -> list[Column]:
@@ -106,7 +106,8 @@ def _level_keys(spec: SeriesOrder, dtype: T.DataType) -> list[Column]:
     """
     if not isinstance(dtype, T.StringType):
         return []
-    return [F.coalesce(F.substring(F.col(spec.order), 1, n), _default_for(dtype)) for n in spec.prefix_lens]
+    lengths = sorted({n for n in spec.prefix_lens if n > 0})
+    return [F.coalesce(F.substring(F.col(spec.order), 1, n), _default_for(dtype)) for n in lengths]
 
 
 def _hot_prefixes(source: DataFrame, spec: SeriesOrder, levels: list[Column]) -> list | None:
