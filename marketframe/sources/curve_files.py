@@ -24,7 +24,9 @@ _PATH = r"([^/]+)/([0-9]{8})_([0-9]+)\.zero_rate\.csv$"
 def read_curve_files(spark: SparkSession, root: str) -> DataFrame:
     """All curve points under ``root``: curve_id, curve_date, currency, days, rate.
 
-    One row per data line, repeats kept, the rate left in percent.
+    One row per data line, repeats kept, the rate left in percent.  A file
+    name that is not ``<yyyyMMdd>_<digits>`` (or names no real date) gives
+    NULL path fields instead of failing the load.
     """
     raw = (
         spark.read.options(**CSV_OPTIONS)
@@ -35,9 +37,9 @@ def read_curve_files(spark: SparkSession, root: str) -> DataFrame:
     )
     path = F.col("_metadata.file_path")
     return raw.select(
-        F.regexp_extract(path, _PATH, 3).cast("long").alias("curve_id"),
-        F.to_date(F.regexp_extract(path, _PATH, 2), "yyyyMMdd").alias("curve_date"),
-        F.regexp_extract(path, _PATH, 1).alias("currency"),
+        F.regexp_extract(path, _PATH, 3).try_cast("long").alias("curve_id"),
+        F.try_to_date(F.regexp_extract(path, _PATH, 2), "yyyyMMdd").alias("curve_date"),
+        F.nullif(F.regexp_extract(path, _PATH, 1), F.lit("")).alias("currency"),
         "days",
         "rate",
     )

@@ -220,3 +220,16 @@ def test_first_rows_ignore_a_trailer_of_another_shape(spark, scratch):
     rows = files.read_csv_first_rows(spark, f"{scratch}/p.csv", 2, PRICE_SCHEMA).collect()
     assert [(r["line_no"], r["row_nr"], r["Close"], r["Ticker"]) for r in rows] == [(1, 7, 1.75, "QVZ"), (2, 8, None, "QVZ")]
     assert files.rename_first_column(spark.createDataFrame([(1, 2)], "_c0 long, b long"), "Date").columns == ["Date", "b"]
+
+
+def test_curve_files_with_odd_names_load_with_null_path_fields(spark, scratch):
+    os.makedirs(f"{scratch}/USD")
+    # Made-up names: a month 13 and a name without date and curve id.
+    with open(f"{scratch}/USD/20151340_5.zero_rate.csv", "w") as f:
+        f.write("days,rate\n7,0.1\n")
+    with open(f"{scratch}/USD/latest.zero_rate.csv", "w") as f:
+        f.write("days,rate\n9,0.2\n")
+    got = {r["days"]: r for r in curve_files.read_curve_files(spark, scratch).collect()}
+    assert (got[7]["curve_id"], got[7]["curve_date"], got[7]["currency"]) == (5, None, "USD")
+    assert (got[9]["curve_id"], got[9]["curve_date"], got[9]["currency"]) == (None, None, None)
+    assert got[9]["rate"] == 0.2
