@@ -7,7 +7,9 @@ plain bit operations on it and never read the texts again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +18,16 @@ from marketframe.llm.words import let, words
 
 WINDOW = 5
 
-#: Name of every rule and when a document fails it.  A rule's bit is its place
-#: here, so rules are only ever added at the end.
-RULES = {
-    "few_words": "n_words < 10",
-    "repeated_windows": "100 * n_repeat_words > 20 * n_words",
-    "many_symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
-    "odd_word_length": "word_chars < 2 * n_words or word_chars > 25 * n_words",
+#: Name of every rule and when a document with measurements ``m`` fails it.  A
+#: rule's bit is its place here, so rules are only ever added at the end.
+RULES: dict[str, Callable[[Column], Column]] = {
+    "few_words": lambda m: m["n_words"] < 10,
+    "repeated_windows": lambda m: 100 * m["n_repeat_words"] > 20 * m["n_words"],
+    "many_symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
+    "repeated_lines": lambda m: 10 * m["n_dup_lines"] > 3 * m["n_lines"],
+    "odd_word_length": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 25 * m["n_words"]),
 }
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -88,31 +91,34 @@ def _measures(text: Column) -> Column:
     )
 
 
-def with_ledger(docs: DataFrame) -> DataFrame:
-    """``docs`` with a struct column ``ledger``: the measurements and ``failed``.
+def _failed(m: Column) -> Column:
+    bits = [F.when(rule(m), F.lit(1 << i)).otherwise(0).cast("long") for i, rule in enumerate(RULES.values())]
+    return reduce(lambda one, other: one.bitwiseOR(other), bits)
 
-    Bit i of ``failed`` is set if the document fails rule i of ``RULES``.  A
-    null text counts as empty.  A column of ``docs`` named ledger is replaced.
+
+def ledger(text: Column) -> Column:
+    """A struct of the measurements and ``failed`` for one text.
+
+    Bit i of ``failed`` is set if the text fails rule i of ``RULES``.  A null
+    text counts as empty.  The struct is one expression that measures the text
+    once, also where Spark moves a filter on it in front of other steps.
     """
-    measured = docs.withColumn("ledger", _measures(F.coalesce(F.col("text"), F.lit(""))))
-    bits = " | ".join(f"if({rule}, {1 << i}L, 0L)" for i, rule in enumerate(RULES.values()))
-    for name in ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"):
-        bits = bits.replace(name, f"ledger.{name}")
-    return measured.withColumn("ledger", F.col("ledger").withField("failed", F.expr(bits)))
+    whole = _measures(F.coalesce(text, F.lit("")))
+    return let(whole, lambda m: F.struct(*[m[name].alias(name) for name in MEASURES], _failed(m).alias("failed")))
 
 
 def passes(policy: Policy, failed: Column) -> Column:
     return failed.bitwiseAND(F.lit(policy.mask)) == 0
 
 
-def ablations(ledger: DataFrame, policy: Policy) -> DataFrame:
+def ablations(failures: DataFrame, policy: Policy) -> DataFrame:
     """For every rule of ``policy``: documents failing it, and failing it alone.
 
-    ``ledger`` has the column ``failed``.  ``n_only`` is how many more
+    ``failures`` has the column ``failed``.  ``n_only`` is how many more
     documents the policy would keep without the rule.  The rows are first
     counted by failure bits, of which there are few.
     """
-    masks = ledger.groupBy(F.col("failed").bitwiseAND(F.lit(policy.mask)).alias("failed")).count()
+    masks = failures.groupBy(F.col("failed").bitwiseAND(F.lit(policy.mask)).alias("failed")).count()
     bits = F.create_map(*[x for rule in policy.rules for x in (F.lit(rule), F.lit(1 << list(RULES).index(rule)).cast("long"))])
     return (
         masks.select("failed", "count", F.explode(bits).alias("rule", "bit"))
@@ -131,7 +137,7 @@ def quality_report(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     failure bits, one row per row of ``docs``.
     """
     failed = F.col("ledger.failed")
-    return with_ledger(docs.select("doc_id", "text")).select(
+    return docs.select("doc_id", ledger(F.col("text")).alias("ledger")).select(
         "doc_id",
         "ledger.n_words",
         "ledger.word_chars",
@@ -146,7 +152,7 @@ def quality_report(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 def keep_good(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The documents that pass ``policy``, with the columns of ``docs``."""
-    return with_ledger(docs).where(passes(policy, F.col("ledger.failed"))).select(docs.columns)
+    return docs.where(passes(policy, ledger(F.col("text"))["failed"]))
 
 
 def quality_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
