@@ -24,7 +24,6 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -149,10 +148,23 @@ def repeated_starts(contexts: list[tuple[bytes, bytes, int]], starts: int) -> li
                 low = max(least, far - right_side, depths[i - 1] + 1 if i else 0)
                 if low <= min(far, depth):
                     ranges.append((low, min(far, depth)))
-        result.append([x for x in ranges if x[0] <= x[1]])
+        result.append(_merged(ranges))
     return result
 
 
+def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ascending ranges of whole numbers without empty ones, joined where they touch."""
+    joined: list[tuple[int, int]] = []
+    for low, high in ranges:
+        if low > high:
+            continue
+        if joined and low <= joined[-1][1] + 1:
+            joined[-1] = (joined[-1][0], max(high, joined[-1][1]))
+        else:
+            joined.append((low, high))
+    return joined
+
+
 def _repeat_batches(starts: int):
     """Searches rows (core, context, left, right, times) that come sorted by core."""
 
@@ -252,12 +264,11 @@ def repeated_spans(docs: DataFrame, size: int = 400) -> DataFrame:
     copies, spans = merged.where("copies > 1").select("text_key", "copies"), None
     for starts, part in zip(RANGES, (*RANGES[1:], 0)):
         found = save(found, "contexts")
-        counted = found.join(copies, "text_key", "left").groupBy("core", "context").agg(
+        crowded = save(found.groupBy("core", "context").count().groupBy("core").agg(F.count("*").alias("n")).where(F.col("n") > MOST_CONTEXTS).select("core"), "cores")
+        few = found.join(crowded, "core", "left_anti") if part else found
+        few = few.join(copies, "text_key", "left").groupBy("core", "context").agg(
             F.any_value("left").alias("left"), F.any_value("right").alias("right"), F.sum(F.coalesce("copies", F.lit(1))).alias("times")
         )
-        counted = save(counted, "contexts")
-        crowded = counted.groupBy("core").count().where(F.col("count") > MOST_CONTEXTS).select("core")
-        few = counted.join(crowded, "core", "left_anti") if part else counted
         ordered = few.select("core", "context", "left", "right", "times").repartition("core").sortWithinPartitions("core")
         ranges = ordered.mapInArrow(_repeat_batches(starts), "context binary, low int, high int")
         own = found.select("text_key", "context", "place").join(ranges, "context").select(
@@ -285,8 +296,17 @@ def _keyed(docs: DataFrame) -> Column:
     return F.unhex(F.md5(F.encode(F.coalesce(docs["text"], F.lit("")), "utf-8")))
 
 
-def _pairs(spans) -> list[tuple[int, int]]:
-    return [] if spans is None else [(x["start"], x["end"]) for x in spans]
+def _with_cuts(docs: DataFrame, size: int) -> DataFrame:
+    """Rows of ``docs`` as ``doc``, with ``spans`` to cut out of the text, or null."""
+    row = docs.select(F.struct(*docs.columns).alias("doc"), _keyed(docs).alias("text_key"))
+    return row.join(repeated_spans(docs, size), "text_key", "left")
+
+
+def _cut_row(text: pa.Scalar, spans: pa.Scalar) -> tuple[bytes, bytes, int]:
+    """A text, what stays of it, and the number of runs removed."""
+    data = (text.as_py() or "").encode()
+    pairs = [(x["start"], x["end"]) for x in spans.as_py() or []]
+    return data, *cut_spans(data, pairs)
 
 
 def repeat_report(docs: DataFrame, size: int = 400) -> DataFrame:
@@ -296,18 +316,20 @@ def repeat_report(docs: DataFrame, size: int = 400) -> DataFrame:
     bytes) and ``kept_sha256`` of the bytes that stay, one row per row of
     ``docs``.  A null text counts as empty.
     """
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
 
-    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    def report(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, own in zip(texts, spans):
-            data = (text or "").encode()
-            kept, runs = cut_spans(data, _pairs(own))
-            rows.append((len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
-        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, spans in zip(batch.column(1), batch.column(2)):
+                data, kept, runs = _cut_row(text, spans)
+                rows.append((len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
+            found = [pa.array(x) for x in zip(*rows)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([batch.column(0), *found], names)
 
-    joined = docs.select("doc_id", "text", _keyed(docs).alias("text_key")).join(repeated_spans(docs, size), "text_key", "left")
-    return joined.select("doc_id", report("text", "spans").alias("found")).select("doc_id", "found.*")
+    joined = _with_cuts(docs.select(F.col("doc_id").cast("long"), "text"), size).select("doc.doc_id", "doc.text", "spans")
+    return joined.mapInArrow(report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def remove_repeats(docs: DataFrame, size: int = 400) -> DataFrame:
@@ -316,14 +338,16 @@ def remove_repeats(docs: DataFrame, size: int = 400) -> DataFrame:
     Characters of which a cut leaves only some bytes are removed with it.
     """
 
-    @F.pandas_udf("string")
-    def cleaned(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([cut_spans(text.encode(), _pairs(own))[0].decode("utf-8", "ignore") for text, own in zip(texts, spans)], dtype=object)
+    whole = _with_cuts(docs, size)
 
-    row = docs.select(F.struct(*docs.columns).alias("doc"), _keyed(docs).alias("text_key"))
-    joined = row.join(repeated_spans(docs, size), "text_key", "left")
-    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(cleaned(F.coalesce("doc.text", F.lit("")), "spans"))
-    return joined.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, spans = batch.column(0), batch.column(1)
+            texts = [_cut_row(text, own)[1].decode("utf-8", "ignore") if own.is_valid else text.as_py() for text, own in zip(rows.field("text"), spans)]
+            columns = [pa.array(texts, pa.string()) if x.name == "text" else rows.field(x.name) for x in rows.type]
+            yield pa.RecordBatch.from_arrays(columns, [x.name for x in rows.type])
+
+    return whole.select("doc", "spans").mapInArrow(cut, docs.schema)
 
 
 def repeat_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
