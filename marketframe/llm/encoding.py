@@ -71,7 +71,7 @@ class TextEncoder:
     cache starts anew.
     """
 
-    def __init__(self, path: str, cache_words: int = 400_000):
+    def __init__(self, path: str, cache_words: int = 800_000):
         self.tokenizer = load_tokenizer(path)
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)

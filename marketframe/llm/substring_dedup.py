@@ -33,9 +33,9 @@ from marketframe.llm.suffix_array import shared_prefixes, suffix_array
 from marketframe.sources.storage import fresh_path, write_table
 
 #: Window starts that share an anchor, at first and after each split.
-RANGES = (128, 16, 1)
+RANGES = (128, 32, 8, 2, 1)
 #: Different surroundings up to which an anchor is searched without a split.
-MOST_CONTEXTS = 500
+MOST_CONTEXTS = 2000
 #: Bytes of a text hashed at once.
 BLOCK = 1 << 20
 
