@@ -406,8 +406,8 @@ def group_transform(
     out: str,
     out_type: str = "double",
     spec: SeriesOrder = SeriesOrder(),
-    lookback: int = 0,
-    lookahead: int = 0,
+    lookback: int | None = None,
+    lookahead: int | None = None,
     chunk_rows: int = 100_000,
     positions: DataFrame | None = None,
 ) -> DataFrame:
@@ -420,7 +420,8 @@ def group_transform(
     ``lookahead=1``), which is what lets the series be cut into pieces of
     ``chunk_rows`` rows: every piece also receives that many neighbouring rows
     as context and keeps only its own results.  No task ever holds a whole
-    series.
+    series.  Both numbers must be given: a function over the whole series, such
+    as a running sum, has no such reach and would give wrong values in pieces.
 
     ``positions`` is ``df`` numbered in series order (see
     ``marketframe.operators.ordering.number_rows``) with a ``pos`` column; it
@@ -430,6 +431,8 @@ def group_transform(
 
     from marketframe.operators.ordering import number_rows
 
+    if lookback is None or lookahead is None:
+        raise ValueError("state how many rows the function looks back and ahead")
     if lookback >= chunk_rows or lookahead >= chunk_rows:
         raise ValueError("lookback and lookahead must be smaller than chunk_rows")
     numbered = positions if positions is not None else number_rows(df, spec.sort_columns())

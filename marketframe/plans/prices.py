@@ -147,18 +147,19 @@ def sort_panel(prices: DataFrame, path: str | None = None) -> DataFrame:
     return number_rows(prices.select("row_nr", "Ticker", "Date"), order, path=path)
 
 
-def study_return_transform(close):
-    """The study's per-ticker transform: ln(next close / close)."""
-    import numpy as np
+def smoothed(close):
+    """Median of each price and up to two neighbours on either side, missing ones left out."""
+    return close.rolling(5, center=True, min_periods=1).median()
 
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return np.log(close.shift(-1) / close)
 
+def transformed_closes(prices: DataFrame, fn=smoothed, lookback: int = 2, lookahead: int = 2) -> DataFrame:
+    """A user's length-preserving function applied to every ticker's closes.
 
-def transformed_closes(prices: DataFrame, fn=study_return_transform, lookahead: int = 1) -> DataFrame:
-    """A user's length-preserving function applied to every ticker's closes."""
+    ``lookback`` and ``lookahead`` state how many earlier and later bars the
+    function's result at a bar depends on.
+    """
     bars = prices.select("row_nr", "Ticker", "Date", null_nan("Close").alias("Close"))
-    out = group_transform(bars, fn, "Close", "value", "double", TICKER_SERIES, lookahead=lookahead)
+    out = group_transform(bars, fn, "Close", "value", "double", TICKER_SERIES, lookback=lookback, lookahead=lookahead)
     return out.select("row_nr", "Ticker", "Date", "Close", "value")
 
 
@@ -277,5 +278,8 @@ SELECT row_nr, Ticker, Date,
   CAST(row_number() OVER (ORDER BY Ticker ASC NULLS LAST, Date ASC NULLS LAST, row_nr) AS BIGINT) AS pos
 FROM prices"""
 
-GROUP_TRANSFORM_SQL = f"""WITH {_SQL_RETURNS}
-SELECT row_nr, Ticker, Date, Close, Return AS value FROM ret"""
+GROUP_TRANSFORM_SQL = """WITH bars AS (
+  SELECT row_nr, Ticker, Date, CASE WHEN isnan(Close) THEN NULL ELSE Close END AS Close FROM prices)
+SELECT row_nr, Ticker, Date, Close, CASE WHEN Ticker IS NOT NULL THEN median(Close) OVER (
+  PARTITION BY Ticker ORDER BY Date NULLS LAST, row_nr ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) END AS value
+FROM bars"""

@@ -177,34 +177,41 @@ def test_forward_return_matches_pandas(spark, rows, chunking):
     pdf = pd.DataFrame(data, columns=["row_nr", "Date", "Close", "Ticker"])
     pdf["Close"] = pdf["Close"].astype("float64")
     pdf = pdf.sort_values(["Ticker", "Date", "row_nr"], na_position="last")
-    with np.errstate(all="ignore"):
-        pdf["Return"] = pdf.groupby("Ticker")["Close"].transform(lambda x: np.log(x.shift(-1) / x))
+    ahead, returns = {}, []
+    for ticker, close in zip(pdf["Ticker"][::-1], pdf["Close"][::-1]):
+        with np.errstate(all="ignore"):
+            returns.append(np.log(np.float64(ahead.get(ticker, np.nan)) / np.float64(close)))
+        ahead[ticker] = close
+    pdf["Return"] = returns[::-1]
     assert len(got) == len(data)
     for rec in pdf.itertuples(index=False):
         assert _close(got[rec.row_nr], _as_value(rec.Return)), rec
 
 
-def test_group_transform_matches_window_return(spark):
-    rows = golden_rows()
-    prices = spark.createDataFrame(rows, PRICE_SCHEMA)
+def test_group_transform_sees_its_neighbours_across_pieces(spark):
+    prices = spark.createDataFrame(golden_rows(), PRICE_SCHEMA)
     bars = prices.select("row_nr", "Ticker", "Date", "Close")
+    highest = lambda x: x.rolling(2, min_periods=1).max()
+    out = group_transform(bars, highest, "Close", "value", lookback=1, lookahead=0, chunk_rows=2)
+    last = {}
+    for r in sorted(out.collect(), key=lambda r: (r["Ticker"] or "", r["Date"] or "~", r["row_nr"])):
+        if r["Ticker"] is None:
+            continue
+        seen = [x for x in (last.get(r["Ticker"]), r["Close"]) if x is not None]
+        assert _close(r["value"], max(seen, default=None))
+        last[r["Ticker"]] = r["Close"]
 
-    def ret(x):
-        with np.errstate(all="ignore"):
-            return np.log(x.shift(-1) / x)
 
-    out = group_transform(bars, ret, "Close", "value", lookahead=1, chunk_rows=2)
-    got = {r["row_nr"]: r["value"] for r in out.collect()}
-    exp = {r["row_nr"]: r["Return"] for r in P.panel_returns(prices).collect()}
-    assert got.keys() == exp.keys()
-    for k in exp:
-        assert _close(got[k], exp[k]), k
+def test_group_transform_needs_a_stated_reach(spark):
+    df = spark.createDataFrame([(1, "d", 1.0, "A")], "row_nr long, Date string, Close double, Ticker string")
+    with pytest.raises(ValueError):
+        group_transform(df, lambda x: x.cumsum(), "Close", "v")
 
 
 def test_group_transform_context_must_fit(spark):
     df = spark.createDataFrame([(1, "d", 1.0, "A")], "row_nr long, Date string, Close double, Ticker string")
     with pytest.raises(ValueError):
-        group_transform(df, lambda x: x, "Close", "v", lookback=5, chunk_rows=5)
+        group_transform(df, lambda x: x, "Close", "v", lookback=5, lookahead=0, chunk_rows=5)
 
 
 @settings(max_examples=10, deadline=None)
