@@ -20,6 +20,7 @@ Texts are told apart by their MD5 digest, so copies are searched once.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -206,20 +207,29 @@ def _context_batches(size: int, starts: int):
         for batch in batches:
             for i in range(len(batch)):
                 key, places, text = (batch.column(k)[i].as_py() for k in range(3))
-                rows = [(xxhash.xxh3_128_digest(text[p : p + length]), text[max(0, p - starts + 1) : p], text[p + length : p + length + starts - 1]) for p in places]
-                columns = [*zip(*rows)]
-                yield _contexts([key] * len(rows), places, *columns)
+                found = defaultdict(list)
+                for p in places:
+                    core = xxhash.xxh3_128_digest(text[p : p + length])
+                    found[key, core, text[max(0, p - starts + 1) : p], text[p + length : p + length + starts - 1]].append(p)
+                yield _contexts(found)
 
     return cut
 
 
-def _contexts(keys: list[bytes], places: list[int], cores: list[bytes], lefts: list[bytes], rights: list[bytes]) -> pa.RecordBatch:
+def _contexts(found: dict[tuple[bytes, bytes, bytes, bytes], list[int]]) -> pa.RecordBatch:
+    """One row per text, core and surroundings, with all places where they stand.
+
+    A text that repeats a line many times has the same surroundings at most of
+    its places, so this keeps the tables near the number of different ones.
+    """
+    keys, cores, lefts, rights = zip(*found)
     ids = [xxhash.xxh3_128_digest(b"%b%d,%b%b" % (core, len(left), left, right)) for core, left, right in zip(cores, lefts, rights)]
     columns = [pa.array(x, pa.binary()) for x in (keys, cores, ids, lefts, rights)]
-    return pa.RecordBatch.from_arrays([*columns, pa.array(places, pa.int64())], ["text_key", "core", "context", "left", "right", "place"])
+    places = pa.array(found.values(), pa.list_(pa.int64()))
+    return pa.RecordBatch.from_arrays([*columns, places], ["text_key", "core", "context", "left", "right", "places"])
 
 
-CONTEXT = "text_key binary, core binary, context binary, left binary, right binary, place long"
+CONTEXT = "text_key binary, core binary, context binary, left binary, right binary, places array<long>"
 
 
 def _split_batches(starts: int, part: int):
@@ -227,8 +237,8 @@ def _split_batches(starts: int, part: int):
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for key, core, left, right, place in zip(*(batch.column(x).to_pylist() for x in ("text_key", "core", "left", "right", "place"))):
+            found = defaultdict(list)
+            for key, core, left, right, places in zip(*(batch.column(x).to_pylist() for x in ("text_key", "core", "left", "right", "places"))):
                 for low in range(0, starts, part):
                     rest = starts - low - part  # bytes right of the old core that all these windows take
                     if low > len(left) or rest > len(right):
@@ -236,10 +246,9 @@ def _split_batches(starts: int, part: int):
                     near = left[len(left) - low :]
                     longer = xxhash.xxh3_128_digest(b"%b%d,%b%b" % (core, low, near, right[:rest]))
                     outer = left[max(0, len(left) - low - part + 1) : len(left) - low]
-                    rows.append((key, place - low, longer, outer, right[rest : rest + part - 1]))
-            if rows:
-                keys, places, cores, lefts, rights = map(list, zip(*rows))
-                yield _contexts(keys, places, cores, lefts, rights)
+                    found[key, longer, outer, right[rest : rest + part - 1]].extend(place - low for place in places)
+            if found:
+                yield _contexts(found)
 
     return split
 
@@ -267,18 +276,17 @@ def repeated_spans(docs: DataFrame, size: int = 400) -> DataFrame:
         crowded = save(found.groupBy("core", "context").count().groupBy("core").agg(F.count("*").alias("n")).where(F.col("n") > MOST_CONTEXTS).select("core"), "cores")
         few = found.join(crowded, "core", "left_anti") if part else found
         few = few.join(copies, "text_key", "left").groupBy("core", "context").agg(
-            F.any_value("left").alias("left"), F.any_value("right").alias("right"), F.sum(F.coalesce("copies", F.lit(1))).alias("times")
+            F.any_value("left").alias("left"), F.any_value("right").alias("right"), F.sum(F.coalesce("copies", F.lit(1)) * F.size("places")).alias("times")
         )
         ordered = few.select("core", "context", "left", "right", "times").repartition("core").sortWithinPartitions("core")
         ranges = ordered.mapInArrow(_repeat_batches(starts), "context binary, low int, high int")
-        own = found.select("text_key", "context", "place").join(ranges, "context").select(
-            "text_key", F.struct((F.col("place") - F.col("high")).alias("start"), (F.col("place") - F.col("low") + size).alias("end")).alias("span")
-        )
+        span = lambda place: F.struct((place - F.col("high")).alias("start"), (place - F.col("low") + size).alias("end"))
+        own = found.select("text_key", "context", "places").join(ranges, "context").select("text_key", F.transform("places", span).alias("spans"))
         spans = own if spans is None else spans.unionAll(own)
         if not part or crowded.isEmpty():
             break
         found = found.join(crowded, "core", "left_semi").mapInArrow(_split_batches(starts, part), CONTEXT)
-    return spans.groupBy("text_key").agg(F.collect_list("span").alias("spans"))
+    return spans.groupBy("text_key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
