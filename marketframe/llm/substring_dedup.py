@@ -85,12 +85,26 @@ def anchors(text: bytes, size: int, starts: int = RANGES[0]) -> tuple[np.ndarray
 
 
 def _anchor_batches(size: int):
+    """For each text its different anchors and, for each of them, all places."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(hashlib.md5(text).digest(), *anchors(text, size)) for text in (x.as_buffer().to_pybytes() for x in batch.column(0))]
-            columns = [pa.array([x[0] for x in found], pa.binary()), pa.array([x[1] for x in found], pa.list_(pa.int64()))]
-            columns.append(pa.array([x[2].view(np.int64) for x in found], pa.list_(pa.int64())))
-            yield pa.RecordBatch.from_arrays(columns, ["text_key", "places", "anchors"])
+            keys, names, places, ends, n_names = [], [], [], [np.zeros(1, np.int64)], [0]
+            for text in (x.as_buffer().to_pybytes() for x in batch.column(0)):
+                found, hashes = anchors(text, size)
+                order = np.argsort(hashes, kind="stable")
+                own, counts = np.unique(hashes, return_counts=True)
+                keys.append(hashlib.md5(text).digest())
+                names.append(own.view(np.int64))
+                places.append(found[order])
+                ends.append(counts)
+                n_names.append(len(own))
+            if not keys:
+                continue
+            outer = pa.array(np.cumsum(n_names), pa.int32())
+            inner = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(ends)), pa.int32()), pa.array(np.concatenate(places)))
+            columns = [pa.ListArray.from_arrays(outer, inner), pa.ListArray.from_arrays(outer, pa.array(np.concatenate(names)))]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), *columns], ["text_key", "places", "anchors"])
 
     return find
 
@@ -262,12 +276,12 @@ def repeated_spans(docs: DataFrame, size: int = 400) -> DataFrame:
     spark = docs.sparkSession
     save = lambda df, name: write_table(df, fresh_path(spark, name))
     texts = docs.select(F.encode(F.coalesce("text", F.lit("")), "utf-8").alias("text")).where(F.length("text") >= size)
-    listed = texts.mapInArrow(_anchor_batches(size), "text_key binary, places array<long>, anchors array<long>")
+    listed = texts.mapInArrow(_anchor_batches(size), "text_key binary, places array<array<long>>, anchors array<long>")
     merged = save(listed.groupBy("text_key").agg(F.count("*").alias("copies"), F.any_value("places").alias("places"), F.any_value("anchors").alias("anchors")), "anchors")
     each = merged.select("text_key", "copies", F.explode(F.arrays_zip("places", "anchors")).alias("at"))
-    each = each.select("text_key", "copies", F.col("at.places").alias("place"), F.col("at.anchors").alias("anchor"))
-    twice = each.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
-    suspect = each.join(twice, "anchor", "left_semi").groupBy("text_key").agg(F.collect_list("place").alias("places"))
+    each = each.select("text_key", "copies", F.col("at.places").alias("places"), F.col("at.anchors").alias("anchor"))
+    twice = each.groupBy("anchor").agg(F.sum(F.col("copies") * F.size("places")).alias("n")).where("n > 1").select("anchor")
+    suspect = each.join(twice, "anchor", "left_semi").groupBy("text_key").agg(F.flatten(F.collect_list("places")).alias("places"))
     keyed = texts.select(F.unhex(F.md5("text")).alias("text_key"), "text").join(suspect, "text_key").dropDuplicates(["text_key"])
     found = keyed.select("text_key", "places", "text").mapInArrow(_context_batches(size, RANGES[0]), CONTEXT)
     copies, spans = merged.where("copies > 1").select("text_key", "copies"), None
