@@ -92,6 +92,14 @@ def is_year_month(c: Column | str) -> Column:
     )
 
 
+def decoded_path(path: Column) -> Column:
+    """Part of a scanned file's path as it is named on disk.
+
+    Scans report paths percent-encoded, where a plus sign stands for itself.
+    """
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def year_month(c: Column | str) -> Column:
     """yyyyMM text (spaces trimmed) to the first day of that month.
 

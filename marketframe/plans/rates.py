@@ -13,7 +13,7 @@ Curve rules shared by every job here:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.curves import bracket, insertion_index, interpolate, point_stats
@@ -53,8 +53,35 @@ def rate_brackets(requests: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def zero_rates(requests: DataFrame, points: DataFrame) -> DataFrame:
-    """The zero rate, as a fraction, of every distinct maturity request."""
+class UnanswerableRequestError(ValueError):
+    """A strict run met a request that has no zero rate."""
+
+
+def unanswerable_requests(requests: DataFrame, points: DataFrame) -> DataFrame:
+    """Every distinct request without a zero rate, and the first reason that applies."""
+    _, stats = point_stats(points, "curve_id", "days", "rate")
+    curves = points.select("curve_id").distinct().withColumn("known", F.lit(True)).join(stats, "curve_id", "left")
+    m = F.col("maturity")
+    reason = (
+        F.when(m.isNull(), "no maturity")
+        .when(F.col("known").isNull(), "unknown curve")
+        .when(F.col("n_points").isNull(), "no points")
+        .when(F.col("n_conflicts") > 0, "conflicting rates")
+        .when(m <= F.col("min_x"), "not after first point")
+        .when(m > F.col("max_x"), "past last point")
+    )
+    asked = distinct_requests(requests).join(curves, "curve_id", "left")
+    return asked.select("request_id", "curve_id", "maturity", reason.alias("reason")).where("reason is not null")
+
+
+def zero_rates(requests: DataFrame, points: DataFrame, strict: bool = False) -> DataFrame:
+    """The zero rate, as a fraction, of every distinct maturity request.
+
+    Requests that cannot be answered have a null rate.  With ``strict`` they
+    are looked for first, and one raises UnanswerableRequestError.
+    """
+    if strict and (found := unanswerable_requests(requests, points).first()):
+        raise UnanswerableRequestError(f"request {found['request_id']} of curve {found['curve_id']}: {found['reason']}")
     return rate_brackets(distinct_requests(requests), points).select(
         "request_id", "curve_id", "maturity", "zero_rate"
     )
@@ -117,6 +144,25 @@ def zero_rate_grid(points: DataFrame, tenors: tuple[int, ...] = STANDARD_TENORS)
     )
 
 
+def zero_rates_by_request_time(requests: DataFrame, points: DataFrame) -> DataFrame:
+    """Zero rates of requests that name a currency, not a curve.
+
+    Each is read off the latest curve of its currency dated on or before the
+    day it arrived; of several curves of one date, the greatest curve_id.  The
+    curve in force is looked up per currency and day, so the window holds
+    calendar days, however many requests there are.
+    """
+    asked = requests.dropDuplicates(["request_id"]).withColumn("day", F.to_date("requested_at"))
+    day = F.when(F.col("curve_date").rlike("^[0-9]{8}$"), F.try_to_date("curve_date", "yyyyMMdd"))
+    dated = curve_table(points).withColumn("day", day).where("day is not null")
+    newest = dated.groupBy("currency", "day").agg(F.max(F.struct("curve_id", "curve_date")).alias("curve"))
+    days = asked.select("currency", "day").distinct().join(newest, ["currency", "day"], "full")
+    until_now = Window.partitionBy("currency").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    in_force = days.select("currency", "day", F.last("curve", ignorenulls=True).over(until_now).alias("curve"))
+    chosen = asked.join(in_force, ["currency", "day"], "left").select("request_id", "currency", "maturity", "curve.*")
+    return rate_brackets(chosen, points).select("request_id", "currency", "maturity", "curve_id", "curve_date", "zero_rate")
+
+
 def curve_quality(points: DataFrame) -> DataFrame:
     """Validation counts per curve and whether it can be interpolated.
 
@@ -161,6 +207,16 @@ def zero_rates_job(spark: SparkSession, data_dir: str, out: str | None = None) -
     return write_result(answers, "zero_rates", out)
 
 
+def unanswerable_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unanswerable_requests(load_requests(spark, data_dir), load_points(spark, data_dir))
+
+
+def zero_rates_by_request_time_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Answers the requests that name a currency and writes them."""
+    requests = spark.read.parquet(f"{data_dir}/rate_requests.parquet")
+    return write_result(zero_rates_by_request_time(requests, load_points(spark, data_dir)), "rates_by_time", out)
+
+
 def curve_brackets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve_brackets(load_requests(spark, data_dir), load_points(spark, data_dir))
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.sources.files import CSV_OPTIONS
+from marketframe.functions.columns import decoded_path
+from marketframe.sources.files import TYPED_CSV_OPTIONS
 from marketframe.sources.storage import write_result
 
 POINT_SCHEMA = "days BIGINT, rate DOUBLE"
@@ -29,7 +30,7 @@ def read_curve_files(spark: SparkSession, root: str) -> DataFrame:
     NULL path fields instead of failing the load.
     """
     raw = (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**TYPED_CSV_OPTIONS)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", FILE_PATTERN)
         .schema(POINT_SCHEMA)
@@ -39,7 +40,7 @@ def read_curve_files(spark: SparkSession, root: str) -> DataFrame:
     return raw.select(
         F.regexp_extract(path, _PATH, 3).try_cast("long").alias("curve_id"),
         F.try_to_date(F.regexp_extract(path, _PATH, 2), "yyyyMMdd").alias("curve_date"),
-        F.nullif(F.regexp_extract(path, _PATH, 1), F.lit("")).alias("currency"),
+        F.nullif(decoded_path(F.regexp_extract(path, _PATH, 1)), F.lit("")).alias("currency"),
         "days",
         "rate",
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.functions.columns import decoded_path
 from marketframe.plans.factors import MONTHLY_LINES, FactorTable, normalise, write_factor_table
 from marketframe.sources.lines import first_data_lines, read_text_lines
 from marketframe.sources.storage import fresh_path
@@ -31,7 +32,7 @@ def factor_lines_from_text(lines: DataFrame, n: int = MONTHLY_LINES) -> DataFram
     data = first_data_lines(lines, n, HEADER_LINES)
     cells = F.from_csv(F.col("value"), LINE_SCHEMA, {"quote": '"', "escape": '"', "nullValue": ""})
     return data.select(
-        F.url_decode(dataset_name(F.col("file"))).alias("dataset"),
+        decoded_path(dataset_name(F.col("file"))).alias("dataset"),
         "line_no",
         cells.alias("c"),
     ).select("dataset", "line_no", "c.*")

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.functions.columns import null_nan
-from marketframe.sources.files import CORRUPT, CSV_OPTIONS
+from marketframe.sources.files import CORRUPT, TYPED_CSV_OPTIONS
 from marketframe.sources.schemas import PRICE_SCHEMA
 from marketframe.streaming.ingest import BATCH, run_until_caught_up, trigger_options, write_batch
 
@@ -35,7 +35,7 @@ def start_price_ingest(
     """
     with_corrupt = T.StructType([*PRICE_SCHEMA.fields, T.StructField(CORRUPT, T.StringType())])
     reader = (
-        spark.readStream.options(**CSV_OPTIONS)
+        spark.readStream.options(**TYPED_CSV_OPTIONS)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .schema(with_corrupt)

@@ -10,6 +10,7 @@ import pytest
 from marketframe.sources import curve_files, factor_files, files
 from marketframe.sources.feather import batch_ranges
 from marketframe.sources.schemas import PRICE_SCHEMA
+from marketframe.streaming import price_files
 
 # A small security master, made up for the test: padded and lower-case text,
 # a comma inside a name, a missing group and a missing delisting date.
@@ -233,3 +234,29 @@ def test_curve_files_with_odd_names_load_with_null_path_fields(spark, scratch):
     assert (got[7]["curve_id"], got[7]["curve_date"], got[7]["currency"]) == (5, None, "USD")
     assert (got[9]["curve_id"], got[9]["curve_date"], got[9]["currency"]) == (None, None, None)
     assert got[9]["rate"] == 0.2
+
+
+def test_a_header_in_another_order_is_refused(spark, scratch):
+    # Made up for the test: High and Open have changed places.
+    names = [f.name for f in PRICE_SCHEMA.fields]
+    names[2], names[3] = names[3], names[2]
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.csv", "w") as f:
+        f.write(",".join(names) + "\n1,2000-01-03,2.0,1.5,1.0,1.75,100,0.0,0.0,QVZ,usa\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        files.read_typed_csv(spark, f"{scratch}/in", PRICE_SCHEMA, f"{scratch}/out")
+    with pytest.raises(Exception, match="(?i)header"):
+        price_files.ingest_available(spark, f"{scratch}/in", f"{scratch}/table", f"{scratch}/checkpoint")
+
+
+def test_names_on_disk_are_kept(spark, scratch):
+    os.makedirs(f"{scratch}/factors")
+    for name in ("a+b", "a b", "50%"):
+        with open(f"{scratch}/factors/{name}.csv", "w") as f:
+            f.write(FACTOR_FILE)
+    table = factor_files.read_factor_csv(spark, f"{scratch}/factors", n=2).table
+    assert {r["dataset"] for r in table.collect()} == {"a+b", "a b", "50%"}
+    os.makedirs(f"{scratch}/curves/US D")
+    with open(f"{scratch}/curves/US D/20150105_12.zero_rate.csv", "w") as f:
+        f.write("days,rate\n7,0.1\n")
+    assert [r["currency"] for r in curve_files.read_curve_files(spark, f"{scratch}/curves").collect()] == ["US D"]
