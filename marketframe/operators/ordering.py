@@ -14,7 +14,20 @@ from pyspark.sql import functions as F
 
 from marketframe.sources.storage import fresh_path, write_table
 
-_PART_BITS = 33  # monotonically_increasing_id keeps the partition above bit 33
+#: Columns of a sorted table: a number that ascends in the sort order, and the
+#: sort partition, which the number holds above bit 33.
+ID, PART = "__mf_id", "__mf_part"
+_PART_BITS = 33
+
+
+def sorted_rows(df: DataFrame, order: list[Column], path: str | None = None) -> DataFrame:
+    """Writes ``df`` in a total ``order`` and returns the table with ``ID`` and ``PART``.
+
+    Spark samples the order columns to cut the rows into sort partitions of
+    about equal size, so one frequent key spreads over many of them.
+    """
+    tagged = df.orderBy(*order).withColumns({ID: F.monotonically_increasing_id(), PART: F.spark_partition_id()})
+    return write_table(tagged, path or fresh_path(df.sparkSession, "ordered"))
 
 
 def number_rows(
@@ -30,22 +43,16 @@ def number_rows(
     written once, to ``path`` or a fresh folder under the checkpoint folder,
     in that order; positions are then computed from the written table.
     """
-    spark = df.sparkSession
-    tagged = df.orderBy(*order).withColumn("__mf_id", F.monotonically_increasing_id())
-    stored = write_table(tagged, path or fresh_path(spark, "ordered"))
-    part = F.shiftright(F.col("__mf_id"), _PART_BITS)
-    counts = stored.groupBy(part.alias("__mf_part")).agg(F.count(F.lit(1)).alias("__mf_n"))
+    stored = sorted_rows(df, order, path)
+    counts = stored.groupBy(PART).agg(F.count(F.lit(1)).alias("__mf_n"))
     # One row per partition of the sort: a small, bounded table.
     offsets = counts.select(
-        "__mf_part",
+        PART,
         F.coalesce(
-            F.sum("__mf_n").over(Window.orderBy("__mf_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("__mf_n").over(Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("__mf_offset"),
     )
-    numbered = stored.withColumn("__mf_part", part).join(F.broadcast(offsets), "__mf_part")
-    index = F.col("__mf_id") - F.shiftleft(F.col("__mf_part"), _PART_BITS)
-    return numbered.withColumn(out, (F.col("__mf_offset") + index + 1).cast("long")).drop(
-        "__mf_id", "__mf_part", "__mf_offset"
-    )
-
+    index = F.col(ID) - F.shiftleft(F.col(PART).cast("long"), _PART_BITS)
+    numbered = stored.join(F.broadcast(offsets), PART)
+    return numbered.withColumn(out, (F.col("__mf_offset") + index + 1).cast("long")).drop(ID, PART, "__mf_offset")

@@ -4,28 +4,18 @@ A panel is a long table of many series (one per ticker, or per country and
 ticker).  Series order is an order column (the bar's date text, NULLs last)
 followed by a unique integer tiebreak (the file line number).
 
-A plain ``Window.partitionBy("Ticker")`` puts a whole ticker into one task.
-One symbol shared by many listings can hold a large share of the panel, so
-the operators here split every series into *chunks* and work in two levels:
-
-1. rows are hash-partitioned by chunk and a window inside each chunk computes
-   what the chunk can see alone;
-2. a one-row-per-chunk summary, built by a map-side-combined aggregation on
-   the same partitioning, runs through a small per-series window that carries
-   values across chunk boundaries, and is joined back on the chunk key.
-
-A chunk is a run of consecutive rows of one series: normally all rows whose
-order text shares a prefix (a month of 'YYYY-MM-DD ...' dates), so the
-summary is about twenty times smaller than the series.  A narrow counting
-pass finds the prefixes holding more than ``chunk_rows`` rows; only those are
-split further, level by level: a hot month into its days, a hot day into its
-full order values and ``tiebreak div chunk_rows`` blocks.  So a chunk never
-holds more than ``chunk_rows`` rows, even when one date of one ticker repeats
-a million times, and a hot month of distinct timestamps still gives one
-summary row per day, not per row.  The list of hot prefixes is checked
-against a size limit before it is broadcast; beyond the limit every row is
-keyed by its full value and block, which is as correct and only makes the
-summary larger.
+A plain ``Window.partitionBy("Ticker")`` puts a whole ticker into one task,
+and one symbol shared by many listings can hold a large share of the panel.
+So the panel is range-sorted and written once, which cuts it into sort
+partitions of about equal size whatever the series are, and the operators work
+on *pieces*, the rows of one series in one sort partition:
+
+1. a window inside each piece computes what the piece can see alone;
+2. the values at the piece's border go into a table of one row per piece, where
+   a small window per series carries them to the neighbouring pieces.
+
+That table has at most one row per series and one per sort partition, so it
+does not grow with the length of a series.
 """
 
 from __future__ import annotations
@@ -33,15 +23,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketframe.functions.columns import change, log_ratio
-
-DEFAULT_CHUNK_ROWS = 1 << 20
-
-_UNBOUNDED = Window.unboundedPreceding
+from marketframe.operators.ordering import ID, PART, number_rows, sorted_rows
 
 
 @dataclass(frozen=True)
@@ -49,28 +36,18 @@ class SeriesOrder:
     """How rows form ordered series.
 
     by: columns naming a series; rows with a NULL in any of them belong to no
-        series and are left to the caller.
+        series and get NULL results.
     order: the order column; NULLs sort after every value.
     tiebreak: a unique, non-null integer column that orders equal ``order``
         values (a line number).
-    chunk_rows: the most rows one chunk may hold.
-    prefix_lens: increasing lengths of the order-text prefixes that form
-        chunks, coarsest first (a month, then a day of 'YYYY-MM-DD ...').
-    max_split_chunks: the most hot prefixes that may be listed and
-        broadcast; more than that and every row is keyed by its full value.
     """
 
     by: tuple[str, ...] = ("Ticker",)
     order: str = "Date"
     tiebreak: str = "row_nr"
-    chunk_rows: int = DEFAULT_CHUNK_ROWS
-    prefix_lens: tuple[int, ...] = (7, 10)
-    max_split_chunks: int = 100_000
 
     def with_by(self, *by: str) -> SeriesOrder:
-        return SeriesOrder(
-            tuple(by), self.order, self.tiebreak, self.chunk_rows, self.prefix_lens, self.max_split_chunks
-        )
+        return SeriesOrder(tuple(by), self.order, self.tiebreak)
 
     def sort_columns(self) -> list[Column]:
         return [
@@ -80,206 +57,56 @@ class SeriesOrder:
         ]
 
 
-_DN, _DK, _BK = "__mf_order_null", "__mf_order_key", "__mf_block"
-
-
-def _default_for(dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.StringType):
-        return F.lit("")
-    if isinstance(dtype, T.NumericType):
-        return F.lit(0).cast(dtype)
-    if isinstance(dtype, T.DateType):
-        return F.lit("1970-01-01").cast("date")
-    if isinstance(dtype, T.TimestampType | T.TimestampNTZType):
-        return F.lit(0).cast("timestamp").cast(dtype)
-    raise TypeError(f"unsupported order column type {dtype.simpleString()}")
-
-
-_LEVEL = "__mf_level"
-
-
-def _level_keys(spec: SeriesOrder, dtype: T.DataType) -> list[Column]:
-    """NULL-free chunk keys from coarsest to finest, before the full value.
-
-    Text orders get one key per prefix length; other orders have no levels
-    and are chunked by full value (and block) directly.
-    """
-    if not isinstance(dtype, T.StringType):
-        return []
-    lengths = sorted({n for n in spec.prefix_lens if n > 0})
-    return [F.coalesce(F.substring(F.col(spec.order), 1, n), _default_for(dtype)) for n in lengths]
+def in_series(spec: SeriesOrder) -> Column:
+    """Whether a row belongs to a series."""
+    cond = F.lit(True)
+    for b in spec.by:
+        cond = cond & F.col(b).isNotNull()
+    return cond
 
 
-def _hot_prefixes(source: DataFrame, spec: SeriesOrder, levels: list[Column]) -> list | None:
-    """(series keys, NULL flag, level, prefix) of every prefix holding more
-    than ``chunk_rows`` rows, or None when there are more than
-    ``max_split_chunks`` of them.
+def sort_series(df: DataFrame, spec: SeriesOrder = SeriesOrder()) -> DataFrame:
+    """Sorts and writes ``df`` once for all series operators that follow.
 
-    One narrow, map-side-combined count with a grouping set per level; at
-    most ``max_split_chunks + 1`` keys reach Spark's driver.
-    """
-    names = [f"__mf_p{i}" for i in range(len(levels))]
-    keys = [*spec.by, _DN]
-    rows = _series_rows(source, spec).select(
-        *spec.by, F.col(spec.order).isNull().alias(_DN), *[c.alias(n) for c, n in zip(levels, names)]
-    )
-    # One aggregation (one shuffle) counts every level: a grouping set per level.
-    counts = rows.groupingSets([[*keys, n] for n in names], *keys, *names).agg(
-        F.count(F.lit(1)).alias("n"), *[F.grouping(n).alias(f"{n}_absent") for n in names]
-    )
-    level = F.lit(None).cast("int")
-    key = F.lit(None).cast("string")
-    for i, n in reversed(list(enumerate(names))):
-        present = F.col(f"{n}_absent") == 0
-        level = F.when(present, F.lit(i)).otherwise(level)
-        key = F.when(present, F.col(n)).otherwise(key)
-    hot = counts.where(F.col("n") > F.lit(spec.chunk_rows)).select(*keys, level.alias(_LEVEL), key.alias(_DK))
-    rows = hot.limit(spec.max_split_chunks + 1).collect()
-    return None if len(rows) > spec.max_split_chunks else rows
-
-
-def _with_chunks(
-    df: DataFrame, spec: SeriesOrder, split_source: DataFrame | None = None
-) -> tuple[DataFrame, list[str]]:
-    """Adds non-null chunk key columns; returns the frame and the key names.
-
-    The order column is split into an is-NULL flag and a NULL-free key so the
-    chunk key joins with plain equality and sorts NULLs last.  A row's key is
-    its prefix at the first level that is not hot, else its full value with
-    a tiebreak block.  Keys sort in series order: every key is a prefix of
-    its rows' order text, and where two rows' keys differ their texts differ
-    within the shorter key, in the same direction.  ``split_source`` holds
-    the same series rows as ``df`` (or more) and is cheaper to count, such as
-    the scan ``df`` was derived from.
+    The result carries two helper columns, which the operators keep.  It also
+    serves series that divide those of ``spec`` further, such as (country,
+    ticker) after ticker, and any selection of its rows.
     """
-    chunk = [*spec.by, _DN, _DK, _BK]
-    if all(c in df.columns for c in (_DN, _DK, _BK)):
-        # Already keyed by an earlier series operator with the same order:
-        # keeping the columns keeps the hash partitioning they came with.
-        return df, chunk
-    dtype = df.schema[spec.order].dataType
-    fine = F.coalesce(F.col(spec.order), _default_for(dtype))
-    block = F.floor(F.col(spec.tiebreak) / F.lit(spec.chunk_rows)).cast("long")
-    source = split_source if split_source is not None else df
-    levels = _level_keys(spec, dtype)
-    hot = _hot_prefixes(source, spec, levels) if levels else None
-    if hot is None:
-        # No prefix levels (not a text order) or too many hot prefixes.
-        keyed = df.withColumns({_DN: F.col(spec.order).isNull(), _DK: fine, _BK: block})
-        return keyed, chunk
-    keyed = df.withColumn(_DN, F.col(spec.order).isNull())
-    flags = []
-    for i, key in enumerate(levels):
-        listed = [r for r in hot if r[_LEVEL] == i]
-        name = f"__mf_h{i}"
-        if not listed:
-            flags.append(F.lit(False))
-            continue
-        key_schema = T.StructType(
-            [*[keyed.schema[c] for c in spec.by], keyed.schema[_DN], T.StructField(_DK, T.StringType(), False)]
-        )
-        table = df.sparkSession.createDataFrame(
-            [(*[r[c] for c in spec.by], r[_DN], r[_DK]) for r in listed], key_schema
-        ).withColumn(name, F.lit(True))
-        # At most max_split_chunks rows in all, checked above.
-        keyed = keyed.withColumn(_DK, key).join(F.broadcast(table), on=[*spec.by, _DN, _DK], how="left").drop(_DK)
-        flags.append(F.coalesce(F.col(name), F.lit(False)))
-    key_expr = fine
-    for key, is_hot in reversed(list(zip(levels, flags))):
-        key_expr = F.when(~is_hot, key).otherwise(key_expr)
-    all_hot = flags[-1]
-    keyed = keyed.withColumns(
-        {_DK: key_expr, _BK: F.when(all_hot, block).otherwise(F.lit(0).cast("long"))}
-    )
-    return keyed.select(*df.columns, _DN, _DK, _BK), chunk
-
-
-def _order_key(spec: SeriesOrder, df: DataFrame) -> Column:
-    """The order value with NULL replaced; rows of one chunk are all NULL or none."""
-    return F.coalesce(F.col(spec.order), _default_for(df.schema[spec.order].dataType))
-
-
-def _chunk_window(chunk: list[str], spec: SeriesOrder):
-    return Window.partitionBy(*chunk).orderBy(F.col(spec.order).asc_nulls_last(), F.col(spec.tiebreak).asc())
+    return sorted_rows(df, spec.sort_columns())
 
 
-def _series_window(spec: SeriesOrder):
-    return Window.partitionBy(*spec.by).orderBy(F.col(_DN).asc(), F.col(_DK).asc(), F.col(_BK).asc())
+def _pieces(df: DataFrame, spec: SeriesOrder):
+    """The sorted rows, the keys of a piece, the window inside it and that across pieces."""
+    rows = df if ID in df.columns else sort_series(df, spec)
+    piece = [*spec.by, PART]
+    return rows, piece, Window.partitionBy(*piece).orderBy(ID), Window.partitionBy(*spec.by).orderBy(PART)
 
 
-def _series_rows(df: DataFrame, spec: SeriesOrder) -> DataFrame:
-    cond = F.lit(True)
-    for b in spec.by:
-        cond = cond & F.col(b).isNotNull()
-    return df.where(cond)
-
-
-def next_value(
-    df: DataFrame,
-    value: str,
-    out: str,
-    spec: SeriesOrder = SeriesOrder(),
-    keep_chunk_keys: bool = False,
-) -> DataFrame:
+def lead_value(df: DataFrame, value: str, out: str, spec: SeriesOrder = SeriesOrder()) -> DataFrame:
     """Adds ``out``: the ``value`` of the next row of the same series.
 
-    The last row of a series gets NULL.  Rows with a NULL series key are
-    dropped; callers that must keep them union them back.  With
-    ``keep_chunk_keys`` the chunk key columns stay, so a following series
-    operator on the same series reuses the partitioning instead of shuffling.
+    The last row of a series gets NULL, as do rows without a series.
     """
-    keyed, chunk = _with_chunks(_series_rows(df, spec), spec)
-    w1 = _chunk_window(chunk, spec)
-    local = keyed.withColumns(
-        {
-            "__mf_next": F.lead(F.col(value)).over(w1),
-            "__mf_is_last": F.lead(F.col(spec.tiebreak)).over(w1).isNull(),
-        }
-    )
-    first = F.struct(_order_key(spec, keyed).alias("o"), F.col(spec.tiebreak).alias("t"), F.col(value).alias("v"))
-    heads = local.groupBy(*chunk).agg(F.min(first)["v"].alias("__mf_head"))
-    carried = heads.select(
-        *chunk, F.lead("__mf_head").over(_series_window(spec)).alias("__mf_next_head")
+    rows, piece, inside, across = _pieces(df, spec)
+    heads = rows.groupBy(*piece).agg(F.min_by(value, ID).alias("__mf_head"))
+    following = heads.select(*piece, F.lead("__mf_head").over(across).alias("__mf_after"))
+    local = rows.withColumns(
+        {"__mf_next": F.lead(value).over(inside), "__mf_end": F.lead(ID).over(inside).isNull()}
     )
-    joined = local.join(carried, on=chunk, how="left")
-    nxt = F.when(F.col("__mf_is_last"), F.col("__mf_next_head")).otherwise(F.col("__mf_next"))
-    kept = [c for c in keyed.columns if keep_chunk_keys or c not in (_DN, _DK, _BK)]
-    return joined.select(*kept, nxt.alias(out))
+    ahead = F.when(F.col("__mf_end"), F.col("__mf_after")).otherwise(F.col("__mf_next"))
+    return local.join(following, piece, "left").select(*df.columns, F.when(in_series(spec), ahead).alias(out))
 
 
 def forward_log_return(
-    df: DataFrame,
-    price: str = "Close",
-    out: str = "Return",
-    spec: SeriesOrder = SeriesOrder(),
-    keep_keyless: bool = True,
+    df: DataFrame, price: str = "Close", out: str = "Return", spec: SeriesOrder = SeriesOrder()
 ) -> DataFrame:
     """Adds ``out`` = ln(next price / price) within each series.
 
-    The return is stored on the earlier row; the last row of a series gets
-    NULL.  IEEE rules of log_ratio apply.  Rows with a NULL series key get a
-    NULL return, or are dropped when ``keep_keyless`` is false; dropping them
-    keeps the chunk keys and their partitioning for a following series
-    operator (call ``drop_chunk_keys`` when done).
+    The return is stored on the earlier row; the last row of a series and rows
+    without a series get NULL.  IEEE rules of log_ratio apply.
     """
-    with_next = next_value(df, price, "__mf_next_price", spec, keep_chunk_keys=not keep_keyless)
-    returns = with_next.withColumn(out, log_ratio("__mf_next_price", price)).drop("__mf_next_price")
-    if not keep_keyless:
-        return returns
-    keyless = df.where(~_has_all_keys(spec)).withColumn(out, F.lit(None).cast("double"))
-    return returns.unionByName(keyless)
-
-
-def drop_chunk_keys(df: DataFrame) -> DataFrame:
-    """Removes the helper columns a series operator kept."""
-    return df.drop(_DN, _DK, _BK)
-
-
-def _has_all_keys(spec: SeriesOrder) -> Column:
-    cond = F.lit(True)
-    for b in spec.by:
-        cond = cond & F.col(b).isNotNull()
-    return cond
+    ahead = lead_value(df, price, "__mf_next_price", spec)
+    return ahead.withColumn(out, log_ratio("__mf_next_price", price)).drop("__mf_next_price")
 
 
 def lag_features(
@@ -290,7 +117,6 @@ def lag_features(
     change_out: str | None = "ChangeVol",
     lag_change_out: str | None = "ChangeLagVol",
     fill: bool = True,
-    split_source: DataFrame | None = None,
 ) -> DataFrame:
     """Adds the lagged value and the two relative changes within each series.
 
@@ -302,101 +128,55 @@ def lag_features(
     F' that of the previous row, so a gap gives a change of 0 and the next row
     compares with the last known value; without it F and F' are the row's and
     the previous row's own values.  The first row of a series has all three
-    NULL.  Rows with a NULL series key are dropped.  Division follows the IEEE
-    rules of ``ratio``.  A name given as None leaves that column out.
-    ``split_source`` is a cheaper frame with the same series rows, counted to
-    find the chunks to split (see ``_with_chunks``).
+    NULL, as do rows without a series.  Division follows the IEEE rules of
+    ``ratio``.  A name given as None leaves that column out.
     """
-    keyed, chunk = _with_chunks(_series_rows(df, spec), spec, split_source)
-    w1 = _chunk_window(chunk, spec)
+    rows, piece, inside, across = _pieces(df, spec)
     val = F.col(value)
-    local = keyed.withColumns(
+
+    def known_until(row: int) -> Column:
+        return F.last(val, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, row))
+
+    local = rows.withColumns(
         {
-            "__mf_i": F.row_number().over(w1),
-            "__mf_lv": F.lag(val).over(w1),
-            "__mf_lv2": F.lag(val, 2).over(w1),
-            "__mf_g0": F.last(val, ignorenulls=True).over(w1.rowsBetween(_UNBOUNDED, 0)),
-            "__mf_g1": F.last(val, ignorenulls=True).over(w1.rowsBetween(_UNBOUNDED, -1)),
-            "__mf_g2": F.last(val, ignorenulls=True).over(w1.rowsBetween(_UNBOUNDED, -2)),
+            "__mf_i": F.row_number().over(inside),
+            "__mf_lag": F.lag(val).over(inside),
+            "__mf_lag2": F.lag(val, 2).over(inside),
+            "__mf_known": known_until(0),
+            "__mf_known1": known_until(-1),
+            "__mf_known2": known_until(-2),
         }
     )
-    tail = local.groupBy(*chunk).agg(
-        F.max(
-            F.struct(
-                _order_key(spec, keyed).alias("o"),
-                F.col(spec.tiebreak).alias("t"),
-                val.alias("v"),
-                F.col("__mf_lv").alias("lv"),
-                F.col("__mf_i").alias("n"),
-                F.col("__mf_g0").alias("g0"),
-                F.col("__mf_g1").alias("g1"),
-            )
-        ).alias("__mf_tail")
+    last_row = F.struct(val.alias("__mf_own"), *[f"__mf_{c}" for c in ("i", "lag", "known", "known1")])
+    tails = local.groupBy(*piece).agg(F.max_by(last_row, ID).alias("__mf_tail")).select(*piece, "__mf_tail.*")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    # What the rows before a piece end with: the last known value, and the last row's own.
+    tails = tails.withColumns(
+        {"__mf_before": F.last("__mf_known", ignorenulls=True).over(earlier), "__mf_row1": F.lag("__mf_own").over(across)}
     )
-    w2 = _series_window(spec)
-    carried = tail.select(
-        *chunk,
-        F.col("__mf_tail.g1").alias("__mf_tail_g1"),
-        F.col("__mf_tail.lv").alias("__mf_tail_lv"),
-        F.col("__mf_tail.n").alias("__mf_tail_n"),
-        # Last non-NULL value before the chunk starts.
-        F.last(F.col("__mf_tail.g0"), ignorenulls=True).over(w2.rowsBetween(_UNBOUNDED, -1)).alias("__mf_c"),
-        # Value of the row just before the chunk starts.
-        F.lag(F.col("__mf_tail.v")).over(w2).alias("__mf_p1"),
+    # The same one row further back.
+    second_known = F.coalesce("__mf_known1", "__mf_before")
+    second_row = F.when(F.col("__mf_i") >= 2, F.col("__mf_lag")).otherwise(F.col("__mf_row1"))
+    carried = tails.select(
+        *piece,
+        "__mf_before",
+        "__mf_row1",
+        F.lag(second_known).over(across).alias("__mf_before2"),
+        F.lag(second_row).over(across).alias("__mf_row2"),
     )
-    carried = carried.select(
-        *chunk,
-        "__mf_c",
-        "__mf_p1",
-        # Filled value two rows before the chunk starts.
-        F.lag(F.coalesce(F.col("__mf_tail_g1"), F.col("__mf_c"))).over(w2).alias("__mf_c2"),
-        # Value two rows before the chunk starts.
-        F.lag(F.when(F.col("__mf_tail_n") >= 2, F.col("__mf_tail_lv")).otherwise(F.col("__mf_p1"))).over(w2).alias("__mf_p2"),
-    )
-    j = local.join(carried, on=chunk, how="left")
-    i = F.col("__mf_i")
-    c = F.col("__mf_c")
-    p1 = F.col("__mf_p1")
-    lag1 = F.when(i == 1, p1).otherwise(F.col("__mf_lv"))
+    i, before, row1 = F.col("__mf_i"), F.col("__mf_before"), F.col("__mf_row1")
+    lag1 = F.when(i == 1, row1).otherwise(F.col("__mf_lag"))
     if fill:
-        cur = F.coalesce(F.col("__mf_g0"), c)
-        prev = F.coalesce(F.col("__mf_g1"), c)
-        prev2 = F.when(i > 2, F.coalesce(F.col("__mf_g2"), c)).when(i == 2, c).otherwise(F.col("__mf_c2"))
+        cur = F.coalesce("__mf_known", before)
+        prev = F.coalesce("__mf_known1", before)
+        prev2 = F.when(i == 1, F.col("__mf_before2")).otherwise(F.coalesce("__mf_known2", before))
     else:
         cur, prev = val, lag1
-        prev2 = F.when(i > 2, F.col("__mf_lv2")).when(i == 2, p1).otherwise(F.col("__mf_p2"))
-    outputs = {}
-    if lag_out:
-        outputs[lag_out] = lag1
-    if change_out:
-        outputs[change_out] = change(cur, prev)
-    if lag_change_out:
-        outputs[lag_change_out] = change(prev, prev2)
-    original = [c for c in keyed.columns if c not in (_DN, _DK, _BK)]
-    return j.select(*original, *[e.alias(name) for name, e in outputs.items()])
-
-
-def volume_features(
-    df: DataFrame,
-    volume: str = "Volume",
-    spec: SeriesOrder = SeriesOrder(),
-    lag_out: str = "LagVol",
-    change_out: str = "ChangeVol",
-    lag_change_out: str = "ChangeLagVol",
-    fill: bool = True,
-    split_source: DataFrame | None = None,
-) -> DataFrame:
-    """The study's volume features: lagged volume, volume change and lagged change.
-
-    See ``lag_features``; the changes are forward-filled unless ``fill`` is false.
-    """
-    return lag_features(df, volume, spec, lag_out, change_out, lag_change_out, fill, split_source)
-
-
-def lead_value(df: DataFrame, value: str, out: str, spec: SeriesOrder = SeriesOrder()) -> DataFrame:
-    """The next row's value within each series; rows with NULL keys get NULL."""
-    keyless = df.where(~_has_all_keys(spec)).withColumn(out, F.lit(None).cast(df.schema[value].dataType))
-    return next_value(df, value, out, spec).unionByName(keyless)
+        prev2 = F.when(i == 1, F.col("__mf_row2")).when(i == 2, row1).otherwise(F.col("__mf_lag2"))
+    outputs = {lag_out: lag1, change_out: change(cur, prev), lag_change_out: change(prev, prev2)}
+    return local.join(carried, piece, "left").select(
+        *df.columns, *[F.when(in_series(spec), found).alias(name) for name, found in outputs.items() if name]
+    )
 
 
 def group_transform(
@@ -427,10 +207,6 @@ def group_transform(
     ``marketframe.operators.ordering.number_rows``) with a ``pos`` column; it
     is computed when not given.
     """
-    import pandas as pd
-
-    from marketframe.operators.ordering import number_rows
-
     if lookback is None or lookahead is None:
         raise ValueError("state how many rows the function looks back and ahead")
     if lookback >= chunk_rows or lookahead >= chunk_rows:
@@ -447,7 +223,7 @@ def group_transform(
     )
     by = list(spec.by)
     carried = [c for c in numbered.columns if c not in (*by, "pos")]
-    spread = _series_rows(numbered, spec).select(
+    spread = numbered.where(in_series(spec)).select(
         *by,
         "pos",
         *carried,
@@ -469,5 +245,5 @@ def group_transform(
     # Every row leaves the Python step once, from its home piece, with its
     # columns, so no join back to the numbered rows is needed.
     results = spread.groupBy(*by, "__mf_piece").applyInPandas(apply, schema=out_schema)
-    keyless = numbered.where(~_has_all_keys(spec)).withColumn(out, F.lit(None).cast(out_type))
+    keyless = numbered.where(~in_series(spec)).withColumn(out, F.lit(None).cast(out_type))
     return results.unionByName(keyless).select(*numbered.columns, out)

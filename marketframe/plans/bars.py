@@ -51,12 +51,7 @@ def next_close(prices: DataFrame) -> DataFrame:
 
 def _volume_lags(prices: DataFrame, **outputs) -> DataFrame:
     bars = prices.select("row_nr", "Ticker", "Date", "Volume")
-    out = lag_features(bars, "Volume", TICKER_SERIES, **outputs)
-    keyless = bars.where(F.col("Ticker").isNull())
-    for name in outputs.values():
-        if name:
-            keyless = keyless.withColumn(name, F.lit(None).cast(out.schema[name].dataType))
-    return out.unionByName(keyless)
+    return lag_features(bars, "Volume", TICKER_SERIES, **outputs)
 
 
 def previous_volume(prices: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ from marketframe.functions.columns import null_nan, offset_timestamp, utc_offset
 from marketframe.operators.ordering import number_rows
 from marketframe.operators.series import (
     SeriesOrder,
-    drop_chunk_keys,
     forward_log_return,
     group_transform,
-    volume_features,
+    lag_features,
+    sort_series,
 )
 from marketframe.sources.storage import write_result
 
@@ -37,18 +37,21 @@ def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/prices.parquet")
 
 
-def panel_returns(prices: DataFrame, keep_keyless: bool = True) -> DataFrame:
-    """Every bar with its forward log return, per ticker, before any filter.
+def series_bars(prices: DataFrame, lo: str | None = None) -> DataFrame:
+    """The bars and columns that returns from ``lo`` on need; a NaN close counts as missing.
 
-    A NaN close counts as missing.  Bars without a ticker get no return, or
-    are left out when ``keep_keyless`` is false; then the series chunk keys
-    stay on the rows for the volume features that follow.
+    A return looks only forward, so bars dated before ``lo`` are never needed,
+    neither as kept bars nor as the next bar of one; NULL dates sort last and
+    stay.  An upper bound cannot be applied early: the last kept bar takes its
+    return from the first bar after the range.
     """
     bars = prices.select(*PRICE_COLUMNS).withColumn("Close", null_nan("Close"))
-    returns = forward_log_return(bars, "Close", "Return", TICKER_SERIES, keep_keyless=keep_keyless)
-    if keep_keyless:
-        return returns.select(*PRICE_COLUMNS, "Return")
-    return returns
+    return bars if lo is None else bars.where(F.col("Date").isNull() | (F.col("Date") >= F.lit(lo)))
+
+
+def panel_returns(prices: DataFrame) -> DataFrame:
+    """Every bar with its forward log return, per ticker, before any filter."""
+    return forward_log_return(series_bars(prices), "Close", "Return", TICKER_SERIES)
 
 
 def in_period(lo: str, hi: str):
@@ -57,34 +60,26 @@ def in_period(lo: str, hi: str):
     return d.isNotNull() & (d >= F.lit(lo)) & (d <= F.lit(hi))
 
 
-def _returns_from(prices: DataFrame, lo: str, keep_keyless: bool = True) -> DataFrame:
-    """Returns for the bars a [lo, ...] restriction can keep.
-
-    A return looks only forward, so bars dated before ``lo`` are never needed,
-    neither as kept bars nor as the next bar of one; NULL dates sort last and
-    stay.  The upper bound cannot be applied early: the last kept bar takes
-    its return from the first bar after the range.
-    """
-    early = prices.where(F.col("Date").isNull() | (F.col("Date") >= F.lit(lo)))
-    return panel_returns(early, keep_keyless)
-
-
 def country_period_returns(
     prices: DataFrame, country: str = COUNTRY, lo: str = LO, hi: str = HI
 ) -> DataFrame:
     """Bars of one country and date range with the returns of the whole panel."""
-    return _kept(_returns_from(prices, lo), country, lo, hi)
-
-
-def _kept(returns: DataFrame, country: str, lo: str, hi: str) -> DataFrame:
+    returns = forward_log_return(series_bars(prices, lo), "Close", "Return", TICKER_SERIES)
     return returns.where((F.col("Country") == F.lit(country)) & in_period(lo, hi))
 
 
 FEATURE_COLUMNS = ["Return", "Volume", "ChangeVol", "LagVol", "ChangeLagVol"]
 
 
-def _features(kept: DataFrame, by: tuple[str, ...], split_source: DataFrame | None = None) -> DataFrame:
-    return volume_features(kept, "Volume", TICKER_SERIES.with_by(*by), split_source=split_source)
+def _features(prices: DataFrame, lo: str, hi: str, by: tuple[str, ...], country: str | None = None) -> DataFrame:
+    """Returns over whole tickers, then volume features over the kept bars of each series.
+
+    The panel is sorted once for both.
+    """
+    returns = forward_log_return(sort_series(series_bars(prices, lo), TICKER_SERIES), spec=TICKER_SERIES)
+    market = F.col("Country").isNotNull() if country is None else F.col("Country") == F.lit(country)
+    kept = returns.where(F.col("Ticker").isNotNull() & market & in_period(lo, hi))
+    return lag_features(kept, "Volume", TICKER_SERIES.with_by(*by))
 
 
 def ticker_features(
@@ -96,16 +91,14 @@ def ticker_features(
     its own ticker.
     """
     one = prices.where(F.col("Ticker") == F.lit(ticker))
-    kept = _kept(_returns_from(one, lo, keep_keyless=False), country, lo, hi)
-    return _features(kept, ("Ticker",)).select("row_nr", "Date", *FEATURE_COLUMNS)
+    return _features(one, lo, hi, ("Ticker",), country).select("row_nr", "Date", *FEATURE_COLUMNS)
 
 
 def panel_features(
     prices: DataFrame, country: str = COUNTRY, lo: str = LO, hi: str = HI
 ) -> DataFrame:
     """The ticker features for every ticker of one country at once."""
-    kept = _kept(_returns_from(prices, lo, keep_keyless=False), country, lo, hi)
-    return _features(kept, ("Ticker",)).select("row_nr", "Ticker", "Date", *FEATURE_COLUMNS)
+    return _features(prices, lo, hi, ("Ticker",), country).select("row_nr", "Ticker", "Date", *FEATURE_COLUMNS)
 
 
 def all_country_features(prices: DataFrame, lo: str = LO, hi: str = HI) -> DataFrame:
@@ -114,11 +107,7 @@ def all_country_features(prices: DataFrame, lo: str = LO, hi: str = HI) -> DataF
     Returns still come from the whole ticker; the volume features run per
     (country, ticker).  Country names are taken exactly as written.
     """
-    returns = drop_chunk_keys(_returns_from(prices, lo, keep_keyless=False))
-    keep = F.col("Ticker").isNotNull() & F.col("Country").isNotNull() & in_period(lo, hi)
-    # The kept bars are counted on the scan, not on the returns they carry.
-    counted = prices.select("row_nr", "Date", "Ticker", "Country").where(keep)
-    return _features(returns.where(keep), ("Country", "Ticker"), counted).select(
+    return _features(prices, lo, hi, ("Country", "Ticker")).select(
         "row_nr", "Country", "Ticker", "Date", *FEATURE_COLUMNS
     )
 

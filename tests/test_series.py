@@ -1,5 +1,6 @@
 import math
 import random
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketframe.operators.series import SeriesOrder, forward_log_return, group_transform, volume_features
+from marketframe.operators.series import forward_log_return, group_transform, lag_features, sort_series
 from marketframe.plans import prices as P
 
 PRICE_SCHEMA = (
@@ -55,13 +56,27 @@ def _close(a, b):
     return abs(a - b) < 1e-12
 
 
-@pytest.mark.parametrize("chunk_rows", [1, 2, 1 << 20])
-def test_ticker_features_golden(spark, chunk_rows, monkeypatch):
-    monkeypatch.setattr(P, "TICKER_SERIES", SeriesOrder(chunk_rows=chunk_rows))
+@contextmanager
+def sort_partitions(spark, n):
+    """Cuts sorted tables into up to ``n`` partitions, however small they are."""
+    settings = {"spark.sql.shuffle.partitions": str(n), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 12])
+def test_ticker_features_golden(spark, partitions):
     rows = golden_rows()
     random.Random(3).shuffle(rows)
     prices = spark.createDataFrame(rows, PRICE_SCHEMA).repartition(3)
-    got = {r["row_nr"]: r for r in P.ticker_features(prices, "AAA").collect()}
+    with sort_partitions(spark, partitions):
+        got = {r["row_nr"]: r for r in P.ticker_features(prices, "AAA").collect()}
     kept = [i + 1 for i, g in enumerate(GOLDEN) if g[3]]
     assert sorted(got) == kept
     for i, (_d, _c, v, keep, ret, cv, lv, clv) in enumerate(GOLDEN):
@@ -124,27 +139,17 @@ series_rows = st.lists(
     max_size=40,
 )
 
-# Chunking: rows per chunk, the prefix lengths of the chunk levels, and how
-# many hot prefixes may be listed (0 forces keying every row by full value).
-chunkings = st.tuples(
-    st.integers(1, 4),
-    st.sampled_from([(1,), (4,), (7,), (12,), (4, 7), (7, 10), (1, 4, 9)]),
-    st.sampled_from([0, 1, 100]),
-)
-
-
-def _spec(chunking) -> SeriesOrder:
-    rows, prefix, listed = chunking
-    return SeriesOrder(chunk_rows=rows, prefix_lens=prefix, max_split_chunks=listed)
+# Into how many partitions the panel is sorted: with many, a series spans several.
+partition_counts = st.sampled_from([1, 2, 3, 7])
 
 
 @settings(max_examples=16, deadline=None)
-@given(series_rows, chunkings)
-def test_volume_features_match_pandas(spark, rows, chunking):
+@given(series_rows, partition_counts)
+def test_volume_features_match_pandas(spark, rows, partitions):
     data = [(i + 1, d, v, t) for i, (t, d, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "row_nr long, Date string, Volume long, Ticker string")
-    spec = _spec(chunking)
-    got = {r["row_nr"]: r for r in volume_features(df, "Volume", spec).collect()}
+    with sort_partitions(spark, partitions):
+        got = {r["row_nr"]: r for r in lag_features(df, "Volume").collect()}
     pdf = pd.DataFrame(data, columns=["row_nr", "Date", "Volume", "Ticker"]).astype({"Volume": "Int64"})
     pdf["Volume"] = pdf["Volume"].astype("float64")
     exp = _pandas_features(pdf, ["Ticker"])
@@ -168,19 +173,21 @@ def test_volume_features_match_pandas(spark, rows, chunking):
         min_size=1,
         max_size=30,
     ),
-    chunkings,
+    partition_counts,
 )
-def test_forward_return_matches_pandas(spark, rows, chunking):
+def test_forward_return_matches_pandas(spark, rows, partitions):
     data = [(i + 1, d, c, t) for i, (t, d, c) in enumerate(rows)]
     df = spark.createDataFrame(data, "row_nr long, Date string, Close double, Ticker string")
-    got = {r["row_nr"]: r["Return"] for r in forward_log_return(df, spec=_spec(chunking)).collect()}
+    with sort_partitions(spark, partitions):
+        got = {r["row_nr"]: r["Return"] for r in forward_log_return(df).collect()}
     pdf = pd.DataFrame(data, columns=["row_nr", "Date", "Close", "Ticker"])
     pdf["Close"] = pdf["Close"].astype("float64")
     pdf = pdf.sort_values(["Ticker", "Date", "row_nr"], na_position="last")
     ahead, returns = {}, []
     for ticker, close in zip(pdf["Ticker"][::-1], pdf["Close"][::-1]):
+        following = np.nan if pd.isna(ticker) else ahead.get(ticker, np.nan)
         with np.errstate(all="ignore"):
-            returns.append(np.log(np.float64(ahead.get(ticker, np.nan)) / np.float64(close)))
+            returns.append(np.log(np.float64(following) / np.float64(close)))
         ahead[ticker] = close
     pdf["Return"] = returns[::-1]
     assert len(got) == len(data)
@@ -215,14 +222,13 @@ def test_group_transform_context_must_fit(spark):
 
 
 @settings(max_examples=10, deadline=None)
-@given(series_rows, chunkings)
-def test_unfilled_changes_match_pandas(spark, rows, chunking):
-    from marketframe.operators.series import lag_features
-
+@given(series_rows, partition_counts)
+def test_unfilled_changes_match_pandas(spark, rows, partitions):
     data = [(i + 1, d, v, t) for i, (t, d, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "row_nr long, Date string, Volume long, Ticker string")
-    out = lag_features(df, "Volume", _spec(chunking), "Lag", "Chg", "LagChg", fill=False)
-    got = {r["row_nr"]: r for r in out.collect()}
+    with sort_partitions(spark, partitions):
+        out = lag_features(df, "Volume", lag_out="Lag", change_out="Chg", lag_change_out="LagChg", fill=False)
+        got = {r["row_nr"]: r for r in out.collect()}
     pdf = pd.DataFrame(data, columns=["row_nr", "Date", "Volume", "Ticker"])
     pdf["Volume"] = pdf["Volume"].astype("float64")
     for _, g in pdf.sort_values(["Date", "row_nr"], na_position="last").groupby("Ticker", sort=False):
@@ -237,23 +243,18 @@ def test_unfilled_changes_match_pandas(spark, rows, chunking):
             assert _close(_as_value(r["LagChg"]), _as_value(lc)), (rn, r, lc)
 
 
-def test_no_chunk_exceeds_chunk_rows_under_a_hot_ticker(spark):
-    from marketframe.operators import series as S
-
-    # One ticker holds most rows; one of its months and one of its dates are hot.
-    rows = [(i, "2000-01-05", 1, "HOT") for i in range(1, 41)]
-    rows += [(100 + i, f"2000-01-{10 + i % 9:02d}", 1, "HOT") for i in range(30)]
-    rows += [(200 + i, f"2000-{2 + i % 3:02d}-01", 1, "HOT") for i in range(6)]
-    rows += [(300, None, 1, "HOT"), (301, "2000-01-05", 1, "cold")]
-    df = spark.createDataFrame(rows, "row_nr long, Date string, Volume long, Ticker string")
-    for listed in (0, 100):
-        spec = SeriesOrder(chunk_rows=7, max_split_chunks=listed)
-        keyed, chunk = S._with_chunks(df, spec)
-        sizes = [r["count"] for r in keyed.groupBy(*chunk).count().collect()]
-        assert max(sizes) <= 7 and sum(sizes) == len(rows)
-        # Months under the limit stay whole (February to April, one chunk each);
-        # the hot January splits into its nine cool days and the hot day's six
-        # line blocks; the NULL date and the cold ticker add one chunk each.
-        if listed:
-            assert sum(1 for s in sizes if s == 2) == 3
-            assert len(sizes) == 3 + 9 + 6 + 2
+def test_a_hot_ticker_is_cut_by_sort_partition(spark):
+    # One ticker holds nearly all rows, on three dates, scattered over the file.
+    rows = [(i, f"2000-01-0{3 + i % 3}", 1, "cold" if i % 100 == 0 else "HOT") for i in range(1, 4001)]
+    df = spark.createDataFrame(rows, "row_nr long, Date string, Volume long, Ticker string").repartition(5)
+    with sort_partitions(spark, 8):
+        pieces = sort_series(df).groupBy("Ticker", "__mf_part").count().collect()
+    # What crosses pieces is one row each: at most one per series and one per partition.
+    assert len(pieces) <= 2 + 8
+    assert max(r["count"] for r in pieces) < 1500
+    assert sum(r["count"] for r in pieces) == 4000
+
+
+def test_rows_without_a_series_get_no_lags(spark):
+    df = spark.createDataFrame([(1, "d", 5, None), (2, "d", 6, None), (3, "d", 7, "A")], "row_nr long, Date string, Volume long, Ticker string")
+    assert all(r[c] is None for r in lag_features(df, "Volume").collect() for c in ("LagVol", "ChangeVol", "ChangeLagVol"))
