@@ -3,10 +3,12 @@
 Which lengths share a sequence is decided on the histogram of lengths, whose
 size does not depend on the number of documents.  A configuration is a multiset
 of lengths that fits one sequence.  The linear program "cover every length with
-as few configurations as possible" is solved by multiplicative weights: lengths
-that lag behind get dearer, and a knapsack by dynamic programming finds the
-dearest configuration.  The solution is rounded down, and the lengths left over
-are packed by best fit.  Documents then take their places by their rank among
+as few configurations as possible" is solved by multiplicative weights: a knapsack
+by dynamic programming finds the dearest configurations, and after each pass over
+all lengths those that were costly to cover get dearer.  Prices also bound the
+optimum from below, and the program ends when a cover is close to that bound;
+where passes stop getting closer, simplex steps go on from the best one.  The
+solution is rounded down, and what rounding leaves over is packed by best fit.  Documents then take their places by their rank among
 those of the same length.
 """
 
@@ -26,47 +28,146 @@ from marketframe.sources.storage import fresh_path, write_table
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = f"{PIECE}, sequence_id long, offset long"
 
-#: Pricing steps of the linear program, part of the scarcest length that a step
-#: covers, and how fast a covered length gets cheap.
-STEPS, STRIDE, RATE = 400, 0.5, 0.05
-
-
-def dearest_configuration(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> Counter[int]:
-    """The multiset of lengths of the highest total price that fits ``capacity``."""
-    price = np.full(capacity + 1, -1.0)
-    price[lengths] = prices
-    best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    for room in range(1, capacity + 1):
-        # last length n in 1..room, before it the best filling of room - n
-        totals = price[1 : room + 1] + best[room - 1 :: -1][:room]
-        n = int(totals.argmax())
-        if totals[n] > best[room - 1]:
-            best[room], last[room] = totals[n], n + 1
-        else:
-            best[room] = best[room - 1]
-    found, room = Counter(), capacity
+#: How far a cover may lie above the lower bound, as a part of the bound.
+GAP = 1e-3
+#: How fast a length gets cheap while a pass covers it, how far a pass moves the
+#: prices for the next one, and steps of a pass between two knapsacks.
+RATE, LEARN, STEPS = 0.05, 0.3, 8
+#: Passes without a better cover before pivots take over, and columns tried per knapsack there.
+PATIENCE, COLUMNS = 5, 32
+
+
+def highest_totals(prices: np.ndarray) -> np.ndarray:
+    """The highest total price of lengths that fit each room; ``prices`` has -inf for absent lengths."""
+    best, total = np.zeros(len(prices)), np.empty(len(prices))
+    for n in np.flatnonzero(prices > 0).tolist():
+        price, size = prices[n], n
+        while size < len(prices):  # 1, 2, 4, ... copies, so any number of them
+            shifted = np.add(best[:-size], price, out=total[size:])
+            np.maximum(best[size:], shifted, out=best[size:])
+            price, size = 2 * price, 2 * size
+    return best
+
+
+def _filled(n: int, prices: np.ndarray, best: np.ndarray) -> Counter[int]:
+    """The dearest configuration that holds ``n``."""
+    found, room = Counter([n]), len(prices) - 1 - n
     while room > 0:
-        found[int(last[room])] += int(last[room] > 0)
-        room -= max(1, int(last[room]))
-    return +found
-
-
-def fractional_cover(counts: dict[int, int], capacity: int, steps: int = STEPS) -> dict[tuple[tuple[int, int], ...], float]:
-    """Configurations and how often a near-optimal fractional cover uses each."""
-    lengths = np.array(sorted(counts))
-    demand = np.array([counts[n] for n in lengths.tolist()], float)
-    place = {n: i for i, n in enumerate(lengths.tolist())}
-    covered, used = np.zeros(len(lengths)), Counter()
-    for _ in range(steps):
-        open_ = covered < demand
-        if not open_.any():
+        totals = prices[1 : room + 1] + best[room - 1 :: -1][:room]
+        last = int(totals.argmax()) + 1
+        if totals[last - 1] <= 0:
             break
-        prices = lengths * np.exp(-RATE * covered / demand)
-        chosen = dearest_configuration(lengths[open_], prices[open_], capacity)
-        amount = STRIDE * min(demand[place[n]] / times for n, times in chosen.items())
-        for n, times in chosen.items():
-            covered[place[n]] += amount * times
-        used[tuple(sorted(chosen.items(), reverse=True))] += amount
+        found[last] += 1
+        room -= last
+    return found
+
+
+class ConfigurationProgram:
+    """The linear program "cover every length with as few configurations as possible".
+
+    A cover is as many configurations as there are lengths, and the amount of
+    each.  ``bound`` is the best lower bound so far: the value of all lengths at
+    some prices over that of the dearest configuration.
+    """
+
+    def __init__(self, counts: dict[int, int], capacity: int) -> None:
+        self.lengths = np.array(sorted(counts))
+        self.place = np.zeros(capacity + 1, np.int64)
+        self.place[self.lengths] = np.arange(len(counts))
+        # tiny, unequal surpluses keep amounts from tying at zero, where pivots could go in circles
+        surplus = 1e-7 * (np.arange(len(counts)) * 0.618 % 1)
+        self.demand = np.array([counts[n] for n in self.lengths.tolist()]) * (1 + surplus)
+        self.bound, self.bound_prices = 0.0, self.lengths / capacity
+
+    def knapsack(self, prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Prices by length and the best totals by room; raises the bound."""
+        by_length = np.full(len(self.place), -np.inf)
+        by_length[self.lengths] = np.where(prices > 0, prices, -np.inf)
+        best = highest_totals(by_length)
+        if (bound := np.maximum(prices, 0) @ self.demand / best[-1]) > self.bound:
+            self.bound, self.bound_prices = bound, np.maximum(prices, 0) / best[-1]
+        return by_length, best
+
+    def one_pass(self, prices: np.ndarray) -> tuple[list[Counter[int]], np.ndarray, np.ndarray]:
+        """A cover by the dearest configurations, and what each length cost in it.
+
+        Every step uses a configuration until one of its lengths is covered.
+        """
+        size = len(self.lengths)
+        used, amounts, cost = [], np.zeros(size), np.zeros(size)
+        left, is_open = self.demand.copy(), np.ones(size, bool)
+        for step in range(size):
+            if step % STEPS == 0:
+                now = prices * np.exp(RATE * (left / self.demand - 1))
+                by_length = np.full(len(self.place), -np.inf)
+                by_length[self.lengths[is_open]] = now[is_open]
+                best = highest_totals(by_length)
+            totals = by_length[self.lengths] + best[len(best) - 1 - self.lengths]
+            n = int(self.lengths[size - 1 - totals[::-1].argmax()])  # the longest of equals
+            chosen = _filled(n, by_length, best)
+            at, times = self.place[list(chosen)], np.array(list(chosen.values()))
+            closed = at[(left[at] / times).argmin()]
+            amounts[step] = amount = (left[at] / times).min()
+            cost[at] += amount * times * prices[at] / (prices[at] @ times)
+            left[at] = np.maximum(left[at] - amount * times, 0)
+            used.append(chosen)
+            is_open[closed], by_length[self.lengths[closed]] = False, -np.inf
+        return used, amounts, cost / self.demand
+
+    def column(self, configuration: Counter[int]) -> np.ndarray:
+        column = np.zeros(len(self.lengths))
+        column[self.place[list(configuration)]] = list(configuration.values())
+        return column
+
+    def pivot(self, used: list[Counter[int]], gap: float) -> tuple[list[Counter[int]], np.ndarray]:
+        """Simplex steps from a cover to one within ``gap`` of the bound."""
+        used, rounds = list(used), 0
+        while True:
+            if rounds % 50 == 0:  # afresh, against rounding errors
+                inverse = np.linalg.inv(np.stack([self.column(x) for x in used], 1))
+                amounts, prices = inverse @ self.demand, inverse.sum(0)
+            by_length, best = self.knapsack((prices + self.bound_prices) / 2)
+            if amounts.sum() <= self.bound * (1 + gap):
+                return used, amounts
+            totals = by_length[self.lengths] + best[len(best) - 1 - self.lengths]
+            for n in self.lengths[np.argsort(-totals)[:COLUMNS]].tolist():
+                chosen = _filled(n, by_length, best)
+                column = self.column(chosen)
+                if (gain := prices @ column - 1) > 1e-9:
+                    change = inverse @ column
+                    ratios = np.divide(amounts, change, out=np.full(len(amounts), np.inf), where=change > 1e-9)
+                    out = int(ratios.argmin())
+                    amounts -= ratios[out] * change
+                    amounts[out] = ratios[out]
+                    row = inverse[out] / change[out]
+                    change[out] -= 1
+                    inverse -= np.outer(change, row)
+                    prices = prices - gain * row
+                    used[out] = chosen
+            rounds += 1
+
+    def solve(self, gap: float) -> tuple[list[Counter[int]], np.ndarray]:
+        """A cover within ``gap`` of the bound."""
+        prices, fewest, idle = self.bound_prices, np.inf, 0
+        while idle < PATIENCE:
+            self.knapsack(prices)
+            used, amounts, cost = self.one_pass(prices)
+            idle += 1
+            if amounts.sum() < fewest:
+                fewest, found, idle = amounts.sum(), (used, amounts), 0
+            if fewest <= self.bound * (1 + gap):
+                return found
+            prices = prices ** (1 - LEARN) * cost**LEARN
+        return self.pivot(found[0], gap)
+
+
+def fractional_cover(counts: dict[int, int], capacity: int, gap: float = GAP) -> dict[tuple[tuple[int, int], ...], float]:
+    """Configurations and how often a cover uses each that is within ``gap`` of the fewest possible."""
+    if not counts:
+        return {}
+    program, used = ConfigurationProgram(counts, capacity), Counter()
+    for configuration, amount in zip(*program.solve(gap)):
+        used[tuple(sorted(configuration.items(), reverse=True))] += float(amount)
     return dict(used)
 
 
@@ -95,7 +196,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[dict[int
 
     cover = fractional_cover(counts, capacity)
     for configuration, amount in sorted(cover.items(), key=lambda x: (-x[1], x[0])):
-        use(dict(configuration), amount)
+        use(dict(configuration), amount + 1e-6)  # a whole amount may come out a little lower
     while left:
         use(_best_fit(left, capacity), float("inf"))
     return plan

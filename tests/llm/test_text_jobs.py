@@ -17,7 +17,7 @@ from marketframe.llm import substring_dedup
 from marketframe.llm.encoding import load_tokenizer, tokenizer_path
 from marketframe.llm.language import UNKNOWN, fit, identify
 from marketframe.llm.mixing import mix_report, mix_sources
-from marketframe.llm.packing import pack_documents
+from marketframe.llm.packing import fractional_cover, pack_documents, plan_sequences
 from marketframe.llm.quality import BASE, ablations, keep_good, quality_report
 from marketframe.llm.simhash import drop_near_duplicates, near_duplicates
 from marketframe.llm.substring_dedup import remove_repeats, repeat_report
@@ -173,6 +173,29 @@ def test_packing_keeps_every_id_in_full_sequences(docs, rows):
     assert max(used.values()) <= 512 and len(used) <= -(-sum(used.values()) // 512) + 1
 
 
+@pytest.mark.parametrize("n", [3, 9, 1000, 12_345])
+def test_two_lengths_that_fill_a_sequence_share_it(n):
+    assert plan_sequences({1536: n, 512: n}, 2048) == [({1536: 1, 512: 1}, n)]
+
+
+def check_cover(counts, capacity, fewest):
+    cover, covered = fractional_cover(counts, capacity), Counter()
+    for configuration, amount in cover.items():
+        assert sum(length * times for length, times in configuration) <= capacity
+        for length, times in configuration:
+            covered[length] += amount * times
+    assert all(covered[length] >= count * (1 - 1e-6) for length, count in counts.items())
+    assert sum(cover.values()) <= fewest * 1.0011
+
+
+def test_cover_finds_threes_that_fill_a_sequence():
+    draw, counts = random.Random(3), Counter()
+    for _ in range(40):
+        a, b = draw.randrange(60, 100), draw.randrange(60, 100)
+        counts.update({n: 10 * k for n, k in Counter([a, b, 256 - a - b]).items()})
+    check_cover(counts, 256, 400)
+
+
 def test_language_by_words_and_ngrams(spark):
     english, german = "the cat and the dog walked home", "der hund und die katze gingen heim"
     rows = [(i, english if i % 2 else german, "en" if i % 2 else "de") for i in range(40)]
