@@ -32,7 +32,7 @@ PLACED = f"{PIECE}, sequence_id long, offset long"
 GAP = 1e-3
 #: How fast a length gets cheap while a pass covers it, how far a pass moves the
 #: prices for the next one, and steps of a pass between two knapsacks.
-RATE, LEARN, STEPS = 0.05, 0.3, 8
+RATE, LEARN, STEPS = 0.05, 0.3, 3
 #: Passes without a better cover before pivots take over, and columns tried per knapsack there.
 PATIENCE, COLUMNS = 5, 32
 

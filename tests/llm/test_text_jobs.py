@@ -196,6 +196,10 @@ def test_cover_finds_threes_that_fill_a_sequence():
     check_cover(counts, 256, 400)
 
 
+def test_cover_holds_every_length_of_a_broad_histogram():
+    check_cover({n: 50 for n in range(513, 1025)}, 1024, 512 * 50)
+
+
 def test_language_by_words_and_ngrams(spark):
     english, german = "the cat and the dog walked home", "der hund und die katze gingen heim"
     rows = [(i, english if i % 2 else german, "en" if i % 2 else "de") for i in range(40)]
