@@ -3,13 +3,14 @@
 Which lengths share a sequence is decided on the histogram of lengths, whose
 size does not depend on the number of documents.  A configuration is a multiset
 of lengths that fits one sequence.  The linear program "cover every length with
-as few configurations as possible" is solved by multiplicative weights: a knapsack
-by dynamic programming finds the dearest configurations, and after each pass over
-all lengths those that were costly to cover get dearer.  Prices also bound the
-optimum from below, and the program ends when a cover is close to that bound;
-where passes stop getting closer, simplex steps go on from the best one.  The
-solution is rounded down, and what rounding leaves over is packed by best fit.  Documents then take their places by their rank among
-those of the same length.
+as few configurations as possible" is solved by multiplicative weights.  A knapsack
+by dynamic programming finds the dearest configurations at given prices.  Among
+those found so far, lengths that are covered too little get dearer and
+configurations worth more than a sequence are used more, until both settle; new
+prices then find new configurations.  Prices also bound the optimum from below, and
+the program ends when its cover is close to that bound.  The cover is rounded down,
+and what rounding leaves over is packed by best fit.  Documents then take their
+places by their rank among those of the same length.
 """
 
 from __future__ import annotations
@@ -30,11 +31,14 @@ PLACED = f"{PIECE}, sequence_id long, offset long"
 
 #: How far a cover may lie above the lower bound, as a part of the bound.
 GAP = 1e-3
-#: How fast a length gets cheap while a pass covers it, how far a pass moves the
-#: prices for the next one, and steps of a pass between two knapsacks.
-RATE, LEARN, STEPS = 0.05, 0.3, 3
-#: Passes without a better cover before pivots take over, and columns tried per knapsack there.
-PATIENCE, COLUMNS = 5, 32
+#: In the first cover: how fast a length gets cheap while it is covered, and steps between two knapsacks.
+RATE, STEPS = 0.05, 3
+#: Updates of the weights between two knapsacks, and their step; the updates settle for steps below 0.5.
+UPDATES, STEP = 600, 0.4
+#: Rounds in a row that may bring neither a better cover nor a better bound.
+PATIENCE = 20
+
+Configuration = tuple[tuple[int, int], ...]  # pairs of a length and how often it occurs
 
 
 def highest_totals(prices: np.ndarray) -> np.ndarray:
@@ -65,110 +69,119 @@ def _filled(n: int, prices: np.ndarray, best: np.ndarray) -> Counter[int]:
 class ConfigurationProgram:
     """The linear program "cover every length with as few configurations as possible".
 
-    A cover is as many configurations as there are lengths, and the amount of
-    each.  ``bound`` is the best lower bound so far: the value of all lengths at
-    some prices over that of the dearest configuration.
+    ``bound`` is the best lower bound so far: the value of all lengths at some
+    prices over that of the dearest configuration.
     """
 
     def __init__(self, counts: dict[int, int], capacity: int) -> None:
         self.lengths = np.array(sorted(counts))
         self.place = np.zeros(capacity + 1, np.int64)
         self.place[self.lengths] = np.arange(len(counts))
-        # tiny, unequal surpluses keep amounts from tying at zero, where pivots could go in circles
-        surplus = 1e-7 * (np.arange(len(counts)) * 0.618 % 1)
-        self.demand = np.array([counts[n] for n in self.lengths.tolist()]) * (1 + surplus)
+        self.demand = np.array([counts[n] for n in self.lengths.tolist()], float)
+        self.alone = capacity // self.lengths  # how many of one length fit
         self.bound, self.bound_prices = 0.0, self.lengths / capacity
 
     def knapsack(self, prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Prices by length and the best totals by room; raises the bound."""
         by_length = np.full(len(self.place), -np.inf)
-        by_length[self.lengths] = np.where(prices > 0, prices, -np.inf)
+        by_length[self.lengths] = prices
         best = highest_totals(by_length)
-        if (bound := np.maximum(prices, 0) @ self.demand / best[-1]) > self.bound:
-            self.bound, self.bound_prices = bound, np.maximum(prices, 0) / best[-1]
+        if (bound := prices @ self.demand / best[-1]) > self.bound:
+            self.bound, self.bound_prices = bound, prices / best[-1]
         return by_length, best
 
-    def one_pass(self, prices: np.ndarray) -> tuple[list[Counter[int]], np.ndarray, np.ndarray]:
-        """A cover by the dearest configurations, and what each length cost in it.
-
-        Every step uses a configuration until one of its lengths is covered.
-        """
-        size = len(self.lengths)
-        used, amounts, cost = [], np.zeros(size), np.zeros(size)
-        left, is_open = self.demand.copy(), np.ones(size, bool)
-        for step in range(size):
+    def first_cover(self) -> dict[Configuration, float]:
+        """A cover by the dearest configurations, each used until one of its lengths is covered."""
+        used: Counter[Configuration] = Counter()
+        left, is_open = self.demand.copy(), np.ones(len(self.lengths), bool)
+        for step in range(len(self.lengths)):
             if step % STEPS == 0:
-                now = prices * np.exp(RATE * (left / self.demand - 1))
+                now = self.bound_prices * np.exp(RATE * (left / self.demand - 1))
                 by_length = np.full(len(self.place), -np.inf)
                 by_length[self.lengths[is_open]] = now[is_open]
                 best = highest_totals(by_length)
             totals = by_length[self.lengths] + best[len(best) - 1 - self.lengths]
-            n = int(self.lengths[size - 1 - totals[::-1].argmax()])  # the longest of equals
+            n = int(self.lengths[len(totals) - 1 - totals[::-1].argmax()])  # the longest of equals
             chosen = _filled(n, by_length, best)
             at, times = self.place[list(chosen)], np.array(list(chosen.values()))
             closed = at[(left[at] / times).argmin()]
-            amounts[step] = amount = (left[at] / times).min()
-            cost[at] += amount * times * prices[at] / (prices[at] @ times)
+            amount = (left[at] / times).min()
             left[at] = np.maximum(left[at] - amount * times, 0)
-            used.append(chosen)
+            used[tuple(sorted(chosen.items()))] += float(amount)
             is_open[closed], by_length[self.lengths[closed]] = False, -np.inf
-        return used, amounts, cost / self.demand
-
-    def column(self, configuration: Counter[int]) -> np.ndarray:
-        column = np.zeros(len(self.lengths))
-        column[self.place[list(configuration)]] = list(configuration.values())
-        return column
-
-    def pivot(self, used: list[Counter[int]], gap: float) -> tuple[list[Counter[int]], np.ndarray]:
-        """Simplex steps from a cover to one within ``gap`` of the bound."""
-        used, rounds = list(used), 0
-        while True:
-            if rounds % 50 == 0:  # afresh, against rounding errors
-                inverse = np.linalg.inv(np.stack([self.column(x) for x in used], 1))
-                amounts, prices = inverse @ self.demand, inverse.sum(0)
+        return dict(used)
+
+    def reweigh(self, pool: dict[Configuration, float], prices: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Amounts of the configurations in ``pool``, their values, and prices, settled against each other.
+
+        Both sides move by factors and look one step ahead, and the later half
+        of the steps is averaged.
+        """
+        size, fewest = len(pool), sum(pool.values())
+        column = np.repeat(np.arange(size), [len(x) for x in pool])
+        lengths, times = np.array([pair for x in pool for pair in x]).T
+        at = self.place[lengths]
+
+        def covered(amounts: np.ndarray) -> np.ndarray:
+            return np.bincount(at, times * amounts[column], len(prices)) / self.demand
+
+        def worth(prices: np.ndarray) -> np.ndarray:
+            return np.bincount(column, times * prices[at], size)
+
+        amounts = np.maximum(list(pool.values()), 1e-4 * fewest / size)
+        prices = np.maximum(prices, 1e-9)
+        cover, value = np.log(covered(amounts)), np.log(worth(prices))
+        amount_sum, price_sum = np.zeros(size), np.zeros(len(prices))
+        for step in range(UPDATES):
+            last_cover, last_value = cover, value
+            cover, value = np.log(covered(amounts)), np.log(worth(prices))
+            prices = np.maximum(prices * np.exp(-STEP * (2 * cover - last_cover)), 1e-9)
+            amounts = np.maximum(amounts * np.exp(STEP * (2 * value - last_value)), 1e-9 * fewest / size)
+            if 2 * step >= UPDATES:
+                amount_sum += amounts
+                price_sum += prices
+        half = UPDATES - (UPDATES + 1) // 2
+        return amount_sum / half, worth(price_sum / half), price_sum / half
+
+    def completed(self, pool: dict[Configuration, float]) -> dict[Configuration, float]:
+        """``pool`` with what it covers too little covered by sequences of one length each."""
+        found, covered = Counter(pool), np.zeros(len(self.lengths))
+        for configuration, amount in pool.items():
+            for n, times in configuration:
+                covered[self.place[n]] += times * amount
+        short = np.maximum(self.demand - covered, 0) / self.alone
+        for n, times, amount in zip(self.lengths.tolist(), self.alone.tolist(), short.tolist()):
+            if amount > 0:
+                found[((n, times),)] += amount
+        return dict(found)
+
+    def solve(self, gap: float) -> dict[Configuration, float]:
+        """A cover within ``gap`` of the bound, or the best found when rounds stop getting closer."""
+        self.knapsack(self.bound_prices)
+        cover = self.first_cover()
+        fewest, prices, idle = sum(cover.values()), self.bound_prices, 0
+        pool = {((n, times),): 0.0 for n, times in zip(self.lengths.tolist(), self.alone.tolist())} | cover
+        while fewest > self.bound * (1 + gap) and idle < PATIENCE:
+            bound, idle = self.bound, idle + 1
+            amounts, values, prices = self.reweigh(pool, prices)
+            settled = dict(zip(pool, amounts.tolist()))
+            found = self.completed(settled)
+            if (total := sum(found.values())) < fewest:
+                fewest, cover, idle = total, found, 0
+            # forget configurations that are hardly used and worth much less than a sequence
+            least = 1e-3 * fewest / len(self.lengths)
+            pool = {x: n for (x, n), value in zip(settled.items(), values.tolist()) if value > 0.9 or n > least or len(x) == 1}
             by_length, best = self.knapsack((prices + self.bound_prices) / 2)
-            if amounts.sum() <= self.bound * (1 + gap):
-                return used, amounts
-            totals = by_length[self.lengths] + best[len(best) - 1 - self.lengths]
-            for n in self.lengths[np.argsort(-totals)[:COLUMNS]].tolist():
-                chosen = _filled(n, by_length, best)
-                column = self.column(chosen)
-                if (gain := prices @ column - 1) > 1e-9:
-                    change = inverse @ column
-                    ratios = np.divide(amounts, change, out=np.full(len(amounts), np.inf), where=change > 1e-9)
-                    out = int(ratios.argmin())
-                    amounts -= ratios[out] * change
-                    amounts[out] = ratios[out]
-                    row = inverse[out] / change[out]
-                    change[out] -= 1
-                    inverse -= np.outer(change, row)
-                    prices = prices - gain * row
-                    used[out] = chosen
-            rounds += 1
-
-    def solve(self, gap: float) -> tuple[list[Counter[int]], np.ndarray]:
-        """A cover within ``gap`` of the bound."""
-        prices, fewest, idle = self.bound_prices, np.inf, 0
-        while idle < PATIENCE:
-            self.knapsack(prices)
-            used, amounts, cost = self.one_pass(prices)
-            idle += 1
-            if amounts.sum() < fewest:
-                fewest, found, idle = amounts.sum(), (used, amounts), 0
-            if fewest <= self.bound * (1 + gap):
-                return found
-            prices = prices ** (1 - LEARN) * cost**LEARN
-        return self.pivot(found[0], gap)
-
-
-def fractional_cover(counts: dict[int, int], capacity: int, gap: float = GAP) -> dict[tuple[tuple[int, int], ...], float]:
+            for n in self.lengths.tolist():
+                pool.setdefault(tuple(sorted(_filled(n, by_length, best).items())), 0.0)
+            if self.bound > bound:
+                idle = 0
+        return cover
+
+
+def fractional_cover(counts: dict[int, int], capacity: int, gap: float = GAP) -> dict[Configuration, float]:
     """Configurations and how often a cover uses each that is within ``gap`` of the fewest possible."""
-    if not counts:
-        return {}
-    program, used = ConfigurationProgram(counts, capacity), Counter()
-    for configuration, amount in zip(*program.solve(gap)):
-        used[tuple(sorted(configuration.items(), reverse=True))] += float(amount)
-    return dict(used)
+    return ConfigurationProgram(counts, capacity).solve(gap) if counts else {}
 
 
 def _best_fit(left: dict[int, int], capacity: int) -> Counter[int]:
