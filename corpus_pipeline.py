@@ -6,7 +6,7 @@ step's ``docs``.  All but the last keep the columns of ``documents``:
 
 1. quality rules drop documents that are too short, repetitive or full of symbols;
 2. near-duplicate removal keeps one document of each group;
-3. passages of 400 bytes or more that occur again are cut out;
+3. passages of about 50 words or more that occur again are cut out;
 4. sources are mixed to their target weights, which may repeat documents;
 5. what is left is tokenized and packed into sequences of 2048 ids.
 """
@@ -25,6 +25,9 @@ from marketframe.llm.simhash import drop_near_duplicates
 from marketframe.llm.substring_dedup import remove_repeats
 from marketframe.sources.storage import fresh_path, write_table
 
+#: Bytes of a repeated passage: 50 words of running text are longer in all but rare cases.
+PASSAGE_BYTES = 250
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -37,7 +40,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return remove_repeats(docs)
+    return remove_repeats(docs, PASSAGE_BYTES)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from marketframe.llm import substring_dedup
 from marketframe.llm.encoding import load_tokenizer, tokenizer_path
 from marketframe.llm.language import UNKNOWN, fit, identify
@@ -95,7 +96,7 @@ def test_repeated_passages_match_brute_force(docs, rows, monkeypatch):
     monkeypatch.setattr(substring_dedup, "MOST_CONTEXTS", 2)  # forces splits
     texts, size = [(row[1] or "").encode() for row in rows], 400
     times = Counter(text[i : i + size] for text in texts for i in range(len(text) - size + 1))
-    want = []
+    want, left = [], []
     for row, text in zip(rows, texts):
         gone = np.zeros(len(text), bool)
         for i in range(len(text) - size + 1):
@@ -104,9 +105,21 @@ def test_repeated_passages_match_brute_force(docs, rows, monkeypatch):
         runs = int(np.diff(gone.astype(int), prepend=0).clip(0).sum())
         kept = bytes(x for x, out in zip(text, gone) if not out)
         want.append((row[0], len(text), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest()))
+        left.append(kept.decode("utf-8", "ignore").encode())
     assert ordered(map(tuple, repeat_report(docs).collect())) == ordered(want)
     cleaned = remove_repeats(docs)
     assert cleaned.columns == docs.columns and cleaned.count() == len(rows)
+    assert ordered((x.doc_id, (x.text or "").encode()) for x in cleaned.collect()) == ordered((row[0], kept) for row, kept in zip(rows, left))
+
+
+def test_a_shared_passage_of_51_words_is_cut_out(spark):
+    draw = random.Random(5)
+    prose = lambda n: " ".join(draw.choice(WORDS) + str(draw.randrange(99)) for _ in range(n))
+    passage, around = prose(51), [prose(30) for _ in range(4)]
+    texts = [f"{around[0]} {passage} {around[1]}", f"{around[2]} {passage} {around[3]}", prose(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {x.doc_id: x.text for x in remove_repeats(docs, corpus_pipeline.PASSAGE_BYTES).collect()}
+    assert kept == {0: around[0] + around[1], 1: around[2] + around[3], 2: texts[2]}
 
 
 def test_suffix_array_matches_sorting():
