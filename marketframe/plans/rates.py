@@ -144,6 +144,30 @@ def zero_rate_grid(points: DataFrame, tenors: tuple[int, ...] = STANDARD_TENORS)
     )
 
 
+def curve_moves(points: DataFrame, tenors: tuple[int, ...] = STANDARD_TENORS) -> DataFrame:
+    """How far the rates of each currency moved between neighbouring curve dates, in basis points.
+
+    Of several curves of one currency and date the one with the greatest curve_id
+    counts, even if it can't be used.  A rate that is missing on either date
+    leaves the move null: moves are never taken over more than one step.  Only
+    the curves that count are interpolated, and a currency's series has one row
+    per date.
+    """
+    chosen = curve_table(points).groupBy("currency", "curve_date").agg(F.max("curve_id").alias("curve_id"))
+    grid = zero_rate_grid(points.join(chosen.select("curve_id"), "curve_id", "left_semi"), tenors)
+    by_date = Window.partitionBy("currency", "tenor_days").orderBy("curve_date")
+    moves = grid.withColumn("before", F.lag(F.struct("curve_date", "zero_rate")).over(by_date))
+    move = 10_000 * (F.col("zero_rate") - F.col("before.zero_rate"))
+    return moves.select(
+        "currency",
+        "curve_date",
+        "tenor_days",
+        F.col("before.curve_date").alias("previous_date"),
+        "zero_rate",
+        F.when(F.abs(move) < 1e-8, 0.0).otherwise(move).alias("move_bp"),
+    )
+
+
 def zero_rates_by_request_time(requests: DataFrame, points: DataFrame) -> DataFrame:
     """Zero rates of requests that name a currency, not a curve.
 
@@ -236,6 +260,10 @@ def zero_rate_grid_job(spark: SparkSession, data_dir: str, out: str | None = Non
     return write_result(zero_rate_grid(load_points(spark, data_dir)), "zero_rate_grid", out)
 
 
+def curve_moves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curve_moves(load_points(spark, data_dir))
+
+
 def curve_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve_quality(load_points(spark, data_dir))
 
