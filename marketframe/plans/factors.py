@@ -49,10 +49,11 @@ def first_lines(lines: DataFrame, n: int = MONTHLY_LINES, block: int = LINE_BLOC
     """The n lines with the smallest line_no of every dataset.
 
     Line numbers normally run 1, 2, 3, ... and the answer is simply
-    ``line_no <= n``.  Two small map-side-combined aggregations over one
-    scan check that per dataset; datasets whose numbers have gaps, copies or start elsewhere are
-    ranked instead, and only they pay for it (see ``_ranked_first_lines``;
-    ``block`` is its ranking block).
+    ``line_no <= n``, which reaches the scan.  Two small map-side-combined
+    aggregations over one scan check that per dataset, when this is called.
+    Datasets whose numbers have gaps, copies or start elsewhere are ranked
+    instead, and only they pay for it (see ``_ranked_first_lines``; ``block`` is
+    its ranking block).
     """
     no = F.col("line_no")
     in_range = (no >= 1) & (no <= n)
@@ -83,6 +84,8 @@ def first_lines(lines: DataFrame, n: int = MONTHLY_LINES, block: int = LINE_BLOC
         & ((F.col("k") == n) | (F.col("high") <= n))
     )
     flags = shape.select("dataset", F.coalesce(regular, F.lit(False)).alias("regular"))
+    if flags.where(~F.col("regular")).isEmpty():
+        return lines.where(in_range)
     simple = lines.join(flags.where("regular"), "dataset", "left_semi").where(in_range)
     odd = lines.join(flags.where(~F.col("regular")), "dataset", "left_semi")
     return simple.unionByName(_ranked_first_lines(odd, n, block))
@@ -153,8 +156,12 @@ def normalise(taken: DataFrame) -> FactorTable:
 
 
 def factor_table(lines: DataFrame, n: int = MONTHLY_LINES) -> FactorTable:
-    """The normalised factor table of raw factor lines."""
-    return normalise(first_lines(lines, n))
+    """The normalised factor table of raw factor lines.
+
+    The counted lines are found and written once; both result tables read them
+    from there.
+    """
+    return normalise(write_table(first_lines(lines, n), fresh_path(lines.sparkSession, "counted_lines")))
 
 
 def write_factor_table(result: FactorTable, out: str) -> FactorTable:

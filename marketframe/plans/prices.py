@@ -125,16 +125,16 @@ def parse_price_dates(prices: DataFrame) -> DataFrame:
 def sort_panel(prices: DataFrame, path: str | None = None) -> DataFrame:
     """The whole panel by ticker then date text, NULLs last, ties by line.
 
-    ``pos`` is each bar's 1-based position in that order.  The panel is written
-    with it, to ``path`` or a fresh folder, every file sorted by ``pos``.
+    ``pos`` is each bar's 1-based position in that order.  The sorted panel is
+    written once, to ``path`` or a fresh folder; ``pos`` is added when it is read,
+    from the number of rows in the sort partitions before a row's own.
     """
     order = [
         F.col("Ticker").asc_nulls_last(),
         F.col("Date").asc_nulls_last(),
         F.col("row_nr").asc(),
     ]
-    numbered = number_rows(prices.select("row_nr", "Ticker", "Date"), order)
-    return write_result(numbered.sortWithinPartitions("pos"), "sorted_panel", path)
+    return number_rows(prices.select("row_nr", "Ticker", "Date"), order, path=path)
 
 
 def smoothed(close):

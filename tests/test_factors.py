@@ -58,3 +58,9 @@ def test_copies_and_gaps_never_pass_for_regular_numbering(spark):
     assert len(got) == len(set(got))
     rows = [(d, no) for d, nos in cases.items() for no in nos]
     assert {(r["dataset"], r["line_no"]) for r in got} == _expected(rows, 4)
+
+
+def test_results_read_the_counted_lines_not_the_input(spark, sf0001):
+    found = FT.factor_table(FT.load_lines(spark, sf0001))
+    for table in (found.table, found.rejected):
+        assert table.inputFiles() and all("counted_lines" in x for x in table.inputFiles())
