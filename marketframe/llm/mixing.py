@@ -20,6 +20,8 @@ from marketframe.sources.storage import fresh_path, write_table
 #: Bits of the hash that each of the two histograms tells apart.
 BITS = 10
 MOST_COPIES = 3
+#: Sources up to which their plan is broadcast, so that documents need not be shuffled by source.
+MOST_SOURCES = 100_000
 
 
 def _bucket(level: int) -> Column:
@@ -51,6 +53,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3)) -> Da
     return shared.select("source", "source_size", F.coalesce(F.least("most", level * F.col("weight")), "most").alias("target"))
 
 
+def _per_source(plan: DataFrame) -> DataFrame:
+    """A table of one row per source, written, and broadcast in joins unless it is large."""
+    plan = write_table(plan, fresh_path(plan.sparkSession, "sources"))
+    return F.broadcast(plan) if plan.count() <= MOST_SOURCES else plan
+
+
 def _with_source(left: DataFrame, right: DataFrame) -> DataFrame:
     """Inner join on ``source``, where null equals null."""
     right = right.withColumnRenamed("source", "_source")
@@ -82,7 +90,7 @@ def sample_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     coarse = _cut(_with_source(first, goals.select("source", "rest"))).select(
         "source", F.col("cut.bucket").alias("high"), F.col("cut.rest").alias("rest")
     )
-    inside = _with_source(sized, coarse).where(_bucket(0) == F.col("high"))
+    inside = _with_source(sized, _per_source(coarse)).where(_bucket(0) == F.col("high"))
     second = inside.groupBy("source", "high", "rest", _bucket(1).alias("bucket")).agg(F.sum("size").alias("words"))
     fine = _cut(second, "high").select(
         F.col("source").alias("_source"),
@@ -112,7 +120,7 @@ def mix_report(docs: DataFrame, weights: Sequence[float] = (1, 2, 3)) -> DataFra
     """
     sized = write_table(_sized(docs), fresh_path(docs.sparkSession, "sizes"))
     plan = sample_thresholds(sized, source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights))
-    return _with_source(sized, plan).select(
+    return _with_source(sized, _per_source(plan)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * _times()).alias("taken")
     )
 
@@ -124,7 +132,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3)) -> DataFr
     """
     sized = write_table(_sized(docs).drop("doc_id"), fresh_path(docs.sparkSession, "sizes"))
     plan = sample_thresholds(sized, source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights))
-    plan = plan.select(F.col("source").alias("_of"), "copies", "threshold")
+    plan = _per_source(plan.select(F.col("source").alias("_of"), "copies", "threshold"))
     hashed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id").alias("hash"))
     times = hashed.join(plan, F.col("doc.source").eqNullSafe(F.col("_of"))).withColumn("times", _times())
     return times.where("times > 0").select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.words import let, words
+from marketframe.sources.storage import fresh_path, write_table
 
 WINDOW = 5
 
@@ -130,26 +131,41 @@ def ablations(failures: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def quality_report(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Measurements and verdict of every document.
+def write_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Measures all documents and stores the ledger: ``doc_id``, the measurements and ``failed``.
+
+    Any policy, version or ablation can be computed from it later.
+    """
+    measured = docs.select("doc_id", ledger(F.col("text")).alias("ledger")).select("doc_id", "ledger.*")
+    return write_table(measured, path or fresh_path(docs.sparkSession, "quality_ledger"))
+
 
-    Returns ``doc_id``, the measurements, ``base_failed``, ``kept`` and the
-    failure bits, one row per row of ``docs``.
+def verdicts(stored: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """What ``policy`` decides on each row of a stored ledger.
+
+    Returns ``doc_id``, the measurements, ``base_failed``, ``kept``, the failure
+    bits and the name and version of the policy.
     """
-    failed = F.col("ledger.failed")
-    return docs.select("doc_id", ledger(F.col("text")).alias("ledger")).select(
+    failed = F.col("failed")
+    return stored.select(
         "doc_id",
-        "ledger.n_words",
-        "ledger.word_chars",
-        "ledger.n_symbols",
-        "ledger.n_dup_lines",
-        "ledger.n_repeat_words",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
         (~passes(BASE, failed)).alias("base_failed"),
         (passes(BASE, failed) & passes(policy, failed)).alias("kept"),
         failed.alias("failed_rules"),
+        F.lit(f"{policy.name} {policy.version}").alias("policy"),
     )
 
 
+def quality_report(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """Measurements and verdict of every document, one row per row of ``docs``."""
+    return verdicts(write_ledger(docs), policy)
+
+
 def keep_good(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The documents that pass ``policy``, with the columns of ``docs``."""
     return docs.where(passes(policy, ledger(F.col("text"))["failed"]))

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.suffix_array import shared_prefixes, suffix_array
-from marketframe.sources.storage import fresh_path, write_table
+from marketframe.sources.storage import fresh_path
 
 #: Window starts that share an anchor, at first and after each split.
 RANGES = (128, 32, 8, 2, 1)
@@ -274,7 +274,12 @@ def repeated_spans(docs: DataFrame, size: int = 400) -> DataFrame:
     (start, end) in bytes; texts without such a span are not listed.
     """
     spark = docs.sparkSession
-    save = lambda df, name: write_table(df, fresh_path(spark, name))
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        path = fresh_path(spark, name)
+        df.write.option("compression", "zstd").parquet(path)  # mostly text, which is read once or twice
+        return spark.read.parquet(path)
+
     texts = docs.select(F.encode(F.coalesce("text", F.lit("")), "utf-8").alias("text")).where(F.length("text") >= size)
     listed = texts.mapInArrow(_anchor_batches(size), "text_key binary, places array<array<long>>, anchors array<long>")
     merged = save(listed.groupBy("text_key").agg(F.count("*").alias("copies"), F.any_value("places").alias("places"), F.any_value("anchors").alias("anchors")), "anchors")

@@ -14,12 +14,12 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from marketframe.llm import substring_dedup
+from marketframe.llm import mixing, substring_dedup
 from marketframe.llm.encoding import load_tokenizer, tokenizer_path
 from marketframe.llm.language import UNKNOWN, fit, identify
 from marketframe.llm.mixing import mix_report, mix_sources
 from marketframe.llm.packing import fractional_cover, pack_documents, plan_sequences
-from marketframe.llm.quality import BASE, ablations, keep_good, quality_report
+from marketframe.llm.quality import BASE, Policy, ablations, keep_good, quality_report, verdicts, write_ledger
 from marketframe.llm.simhash import drop_near_duplicates, near_duplicates
 from marketframe.llm.substring_dedup import remove_repeats, repeat_report
 from marketframe.llm.suffix_array import suffix_array
@@ -87,7 +87,16 @@ def test_quality_measures_match_plain_python(docs, rows):
     found = quality_report(docs)
     got = [(x.doc_id, x.n_words, x.word_chars, x.n_symbols, x.n_dup_lines, x.n_repeat_words) for x in found.collect()]
     assert ordered(got) == ordered((row[0], *measure(row[1])) for row in rows)
+    few = {row: n < 10 or 100 * again > 20 * n for row, (n, _, _, _, again) in ((repr(row), measure(row[1])) for row in rows)}
+    assert found.where("base_failed").count() == sum(few[repr(row)] for row in rows)
+    assert found.where("base_failed and kept").isEmpty() and not found.where("kept").isEmpty()
     assert keep_good(docs).count() == found.where("kept").count()
+    ledger = write_ledger(docs)
+    strict = Policy("symbols only", 2, ("many_symbols",))
+    symbols = lambda text: measure(text)[2] * 10 > measure(text)[0]
+    judged = verdicts(ledger, strict)
+    assert judged.where("not kept").count() == sum(few[repr(row)] or symbols(row[1]) for row in rows)
+    assert {x.policy for x in judged.select("policy").collect()} == {"symbols only 2"}
     counts = {x.rule: x.n_failed for x in ablations(found.withColumnRenamed("failed_rules", "failed"), BASE).collect()}
     assert counts["few_words"] == found.where("n_words < 10").count()
 
@@ -142,6 +151,38 @@ def test_mix_comes_near_its_targets(spark):
     assert mix_sources(docs).columns == docs.columns
 
 
+def expected_targets(sizes, weights=(1, 2, 3)):
+    """Targets by source, shared again and again until none exceeds three times its source."""
+    order = sorted(sizes, key=lambda x: (x is None, x or ""))
+    weight = {x: weights[i % len(weights)] for i, x in enumerate(order)}
+    found, left, open_sources = {}, float(sum(sizes.values())), set(order)
+    while open_sources:
+        share = left / sum(weight[x] for x in open_sources)
+        over = {x for x in open_sources if share * weight[x] > 3 * sizes[x]}
+        for x in over or set(open_sources):
+            found[x] = 3.0 * sizes[x] if over else share * weight[x]
+            left -= found[x]
+            open_sources.remove(x)
+    return found
+
+
+@pytest.mark.parametrize("most_sources", [100_000, 1])
+def test_targets_stop_at_three_times_a_source(spark, monkeypatch, most_sources):
+    monkeypatch.setattr(mixing, "MOST_SOURCES", most_sources)
+    counts = {"a": 3000, "b": 40, "c": 9, "d": 700, None: 25, "é": 1}
+    rows = [(f"{source}{i}", "w " * (1 + i % 5), source) for source, n in counts.items() for i in range(n)] + [("none", "", "empty")]
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text.split())
+    found = {x.source: x for x in mix_report(spark.createDataFrame(rows, "doc_id string, text string, source string")).join(
+        spark.createDataFrame(rows, "doc_id string, text string, source string").select("doc_id", "source"), "doc_id"
+    ).groupBy("source").agg({"target": "max", "source_size": "max", "taken": "sum"}).collect()}
+    want = expected_targets(sizes)
+    assert {x: row["max(target)"] for x, row in found.items()} == {x: pytest.approx(target) for x, target in want.items()}
+    assert {x: row["max(source_size)"] for x, row in found.items()} == dict(sizes)
+    assert all(abs(row["sum(taken)"] - want[x]) <= max(5, 0.01 * want[x]) for x, row in found.items())
+
+
 def test_tokens_match_the_library(spark, docs, rows):
     path = tokenizer_path("byte_bpe_50k.json")
     ids = [load_tokenizer(path).encode(row[1] or "", add_special_tokens=False).ids for row in rows]
