@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 WORD = regex.compile(r"\p{L}+")
@@ -92,21 +92,25 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], ["lang", "kind", "item", "n"])
 
 
-def fit(labelled: DataFrame, sample_rows: int = 20_000, most_items: int = 40_000) -> LanguageModel:
+def fit(labelled: DataFrame, sample_rows: int = 20_000, most_items: int = 15_000) -> LanguageModel:
     """Learns a model from rows with ``doc_id``, ``text`` and ``lang``.
 
     ``sample_rows`` bounds the rows read: beyond that many, about so many are
-    chosen by a hash of doc_id.  ``most_items`` bounds the model: it keeps that
-    many of the most frequent words, and of the n-grams of each length.
+    chosen by a hash of doc_id.  The model keeps the ``most_items`` most frequent
+    words of every language, and as many of its n-grams of each length, so a
+    rare language keeps its own.
     """
     usable = labelled.where("text is not null and lang is not null")
     share = min(1.0, sample_rows / max(1, labelled.where("lang is not null").count()))
     chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000))
     counts = chosen.select("lang", "text").mapInArrow(_count_batches, COUNTS)
     items = counts.groupBy("kind", "item", "lang").agg(F.sum("n").alias("n"))
-    items = items.groupBy("kind", "item").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")).persist()
-    kept = [items.where(F.col("kind") == kind).orderBy(F.desc("total"), "item").limit(most_items).collect() for kind in range(LONGEST + 1)]
-    items.unpersist()
+    order = Window.partitionBy("kind", "lang").orderBy(F.desc("n"), "item")
+    ranked = items.withColumn("rank", F.row_number().over(order)).groupBy("kind", "item")
+    known = ranked.agg(F.min("rank").alias("best"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
+    kept: list[list[Row]] = [[] for _ in range(LONGEST + 1)]
+    for row in known.where(F.col("best") <= most_items).orderBy("kind", "item").collect():
+        kept[row["kind"]].append(row)
     languages = sorted({lang for row in kept[1] for lang in row["by"]})
     scores = []
     for rows in kept:
@@ -121,7 +125,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets ``und`` and score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by fit()'s most_items
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by fit()'s most_items for each language
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

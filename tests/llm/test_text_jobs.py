@@ -16,7 +16,7 @@ import xxhash
 import corpus_pipeline
 from marketframe.llm import mixing, substring_dedup
 from marketframe.llm.encoding import load_tokenizer, tokenizer_path
-from marketframe.llm.language import UNKNOWN, fit, identify
+from marketframe.llm.language import UNKNOWN, fit, identify, identify_documents_job
 from marketframe.llm.mixing import mix_report, mix_sources
 from marketframe.llm.packing import fractional_cover, pack_documents, plan_sequences
 from marketframe.llm.quality import BASE, Policy, ablations, keep_good, quality_report, verdicts, write_ledger
@@ -263,6 +263,21 @@ def test_language_by_words_and_ngrams(spark):
     assert got == {1: "en", 2: "de", 3: UNKNOWN, 4: UNKNOWN}
 
 
+def test_a_rare_language_keeps_its_words(spark):
+    common = [(i, " ".join(f"word{chr(97 + i % 26)}{chr(97 + j)}" for j in range(26)), "en") for i in range(300)]
+    labelled = spark.createDataFrame([*common, (900, "katze hund", "de")], "doc_id long, text string, lang string")
+    model = fit(labelled, most_items=20)
+    assert model.predict("hund")[0] == model.predict("katze")[0] == "de"
+
+
+def test_languages_of_held_out_documents(spark, sf001):
+    known = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null and text is not null").select("doc_id", "lang")
+    found = identify_documents_job(spark, sf001).where("held_out and lang_pred <> 'und'").join(known, "doc_id").collect()
+    assert len(found) > 100 and all(0 <= x.score <= 1 for x in found)
+    assert all(x.held_out == (zlib.crc32(str(x.doc_id).encode()) % 4 == 2) for x in found)
+    assert sum(x.lang_pred == x.lang for x in found) >= 0.95 * len(found)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     jobs = (near_duplicates, quality_report, repeat_report, mix_report, drop_near_duplicates, keep_good, remove_repeats, mix_sources)
