@@ -1,4 +1,8 @@
-"""Functions over complete series, computed in pieces.
+"""Functions over complete series.
+
+``complete_series_transform`` takes any function of a series and hands it all
+values at once.  ``whole_series_transform`` computes in pieces what can be
+summarised, for series that are too long for that.
 
 A running or standardised value depends on the whole series, which may be too
 long for one task.  The caller says how to summarise a piece, how to merge two
@@ -14,8 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.operators.ordering import number_rows
-from marketframe.operators.series import SeriesOrder
+from marketframe.operators.ordering import ID, number_rows
+from marketframe.operators.series import SeriesOrder, in_series, sort_series
 
 Summary = list[float]
 
@@ -68,3 +72,27 @@ def whole_series_transform(
     carry = summaries.groupBy(*by).applyInPandas(carried, f"{key_types}, before array<double>, whole array<double>")
     done = pieces.groupBy(*key).cogroup(carry.groupBy(*key)).applyInPandas(results, f"{row_types}, {outputs}")
     return done.unionByName(numbered.where(~in_series).select(*columns), allowMissingColumns=True)
+
+
+def complete_series_transform(
+    df: DataFrame, fn: Callable[[pd.Series], pd.Series], value: str, out: str, out_type: str = "double", spec: SeriesOrder = SeriesOrder()
+) -> DataFrame:
+    """Adds ``out``: the results of any length-preserving function of a complete series.
+
+    ``fn`` takes all of a series' ``value`` in order and returns a result for each,
+    such as its rank or distance from the median.  One task holds the values of one
+    series, without the other columns; where that is too much, use
+    ``whole_series_transform``.  Rows without a series get nulls.
+    """
+    rows = sort_series(df, spec)
+
+    def results(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values(ID)
+        found = fn(series[value].reset_index(drop=True))
+        if len(found) != len(series):
+            raise ValueError(f"the function returned {len(found)} results for {len(series)} values")
+        return pd.DataFrame({ID: series[ID].to_numpy(), out: pd.Series(found).to_numpy()})
+
+    narrow = rows.where(in_series(spec)).select(*spec.by, ID, value)
+    found = narrow.groupBy(*spec.by).applyInPandas(results, f"{ID} long, `{out}` {out_type}")
+    return rows.join(found, ID, "left").select(*df.columns, out)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketframe.sources import curve_files, factor_files, files
-from marketframe.sources.feather import batch_ranges
+from marketframe.sources.feather import FeatherReader, batch_range, sized_files
 from marketframe.sources.schemas import PRICE_SCHEMA
 from marketframe.streaming import price_files
 
@@ -57,19 +57,33 @@ def test_read_file_formats_agree(spark, table_files):
 def test_feather_is_split_by_record_batch(spark, table_files):
     # Three one-row batches: one partition each under a tiny target size,
     # one partition for the whole small file under the default.
-    split = files.read_feather(spark, f"{table_files}/t.feather", partition_bytes=1)
+    third = -(-os.path.getsize(f"{table_files}/t.feather") // 3)
+    split = files.read_feather(spark, f"{table_files}/t.feather", partition_bytes=third)
     assert split.rdd.getNumPartitions() == 3
     assert _rows(split) == _rows(files.read_file(spark, f"{table_files}/t.csv"))
     assert files.read_file(spark, f"{table_files}/t.feather").rdd.getNumPartitions() == 1
 
 
-def test_feather_batch_ranges_cover_every_batch_once():
-    for n, size, target in [(1, 10, 100), (10, 1000, 250), (7, 700, 1), (5, 0, 10), (1000, 10**6, 4096)]:
-        ranges = batch_ranges(n, size, target)
-        assert [i for a, b in ranges for i in range(a, b)] == list(range(n))
-        assert all(b > a for a, b in ranges)
-    assert batch_ranges(0, 100, 10) == []
-    assert len(batch_ranges(10, 1000, 250)) == 5
+def test_feather_slices_cover_every_batch_once():
+    for n, slices in [(1, 1), (10, 4), (7, 7), (3, 50), (1000, 13), (0, 2)]:
+        ranges = [batch_range(n, i, slices) for i in range(slices)]
+        assert [i for x in ranges for i in x] == list(range(n))
+        assert max(map(len, ranges)) - min(map(len, ranges)) <= 1
+
+
+def test_feather_scans_are_planned_without_opening_files(spark, scratch):
+    for name in ("a", "b"):
+        with open(f"{scratch}/{name}.feather", "wb") as f:
+            f.write(b"not an Arrow file " * 10)
+    slices = FeatherReader(sized_files(scratch), None, 100).partitions()
+    assert [(os.path.basename(x.path), x.number, x.slices) for x in slices] == [(f"{name}.feather", i, 2) for name in "ab" for i in (0, 1)]
+
+
+def test_legacy_feather_files_are_read_once(spark, scratch):
+    table = LISTINGS.select(["listing_id", "ticker"])
+    pf.write_feather(table, f"{scratch}/old.feather", version=1)
+    found = files.read_feather(spark, scratch, partition_bytes=50)
+    assert found.rdd.getNumPartitions() > 1 and sorted(map(tuple, found.collect())) == sorted(zip(*table.to_pydict().values()))
 
 
 def test_missing_and_unsupported_paths(spark, table_files):

@@ -1,10 +1,12 @@
 """Whole-series measures, the feature summary and request answers."""
 
 import datetime
+import statistics
 
 import pytest
+from pyspark.errors import PythonException
 
-from marketframe.operators.whole_series import whole_series_transform
+from marketframe.operators.whole_series import complete_series_transform, whole_series_transform
 from marketframe.plans import rates, studies
 from marketframe.plans.prices import TICKER_SERIES
 from oracle import assert_same_rows, duckdb_result
@@ -35,6 +37,20 @@ def test_measures_do_not_depend_on_the_pieces(spark):
         assert got == {0: (0, -1), 1: (0, 1), 2: (None, None), 3: (-0.25, 0), 9: (None, None)}
 
 
+def test_any_function_of_a_complete_series(spark):
+    rows = [(i, "AB"[i % 2], f"d{9 - i}", float(i * i % 7)) for i in range(10)] + [(10, None, "d", 1.0), (11, "A", None, None)]
+    bars = spark.createDataFrame(rows, "row_nr long, Ticker string, Date string, Close double").repartition(3)
+    from_median = complete_series_transform(bars, lambda x: x - x.median(), "Close", "gap", spec=TICKER_SERIES)
+    medians = {t: statistics.median(x[3] for x in rows if x[1] == t and x[3] is not None) for t in "AB"}
+    want = {i: None if t is None or close is None else close - medians[t] for i, t, _, close in rows}
+    assert {x["row_nr"]: x["gap"] for x in from_median.collect()} == want
+    places = complete_series_transform(bars, lambda x: x.index.to_series(), "Close", "place", "long", TICKER_SERIES)
+    by_ticker = {t: [x[0] for x in sorted((x for x in rows if x[1] == t), key=lambda x: (x[2] is None, x[2]))] for t in "AB"}
+    assert {x["row_nr"]: x["place"] for x in places.where("Ticker is not null").collect()} == {i: n for x in by_ticker.values() for n, i in enumerate(x)}
+    with pytest.raises(PythonException):
+        complete_series_transform(bars, lambda x: x[:1], "Close", "gap", spec=TICKER_SERIES).collect()
+
+
 def test_requests_are_either_answered_or_explained(spark, odd_dir):
     asked, points = rates.load_requests(spark, odd_dir), rates.load_points(spark, odd_dir)
     answered = [r[0] for r in rates.zero_rates(asked, points).where("zero_rate is not null").select("request_id").collect()]
