@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketframe.functions.columns import null_nan
 from marketframe.operators.curves import bracket, insertion_index, interpolate, point_stats
 from marketframe.sources.storage import write_result
 
@@ -188,11 +189,12 @@ def zero_rates_by_request_time(requests: DataFrame, points: DataFrame) -> DataFr
 
 
 def curve_quality(points: DataFrame) -> DataFrame:
-    """Validation counts per curve and whether it can be interpolated.
+    """Validation counts per curve and whether it can be interpolated; a NaN rate is missing.
 
     Three map-side-combined aggregations: per (curve, days, rate), per
     (curve, days), per curve; repeated rows collapse before any shuffle.
     """
+    points = points.withColumn("rate", null_nan("rate"))
     complete = F.col("days").isNotNull() & F.col("rate").isNotNull()
     pairs = points.groupBy("curve_id", "days", "rate").agg(
         F.count(F.lit(1)).alias("n"),
@@ -335,10 +337,10 @@ CURVE_QUALITY_SQL = """
 WITH c AS (
   SELECT curve_id, min(curve_date) AS curve_date, min(currency) AS currency,
     count(*) AS n_rows,
-    count(*) FILTER (WHERE days IS NULL OR rate IS NULL) AS n_incomplete
+    count(*) FILTER (WHERE days IS NULL OR rate IS NULL OR isnan(rate)) AS n_incomplete
   FROM zero_points GROUP BY curve_id
 ), ok AS (
-  SELECT * FROM zero_points WHERE days IS NOT NULL AND rate IS NOT NULL
+  SELECT * FROM zero_points WHERE days IS NOT NULL AND rate IS NOT NULL AND NOT isnan(rate)
 ), p AS (
   SELECT curve_id, count(DISTINCT days) AS n_points, min(days) AS min_days, max(days) AS max_days,
     count(*) - count(DISTINCT (days, rate)) AS n_repeated

@@ -68,3 +68,11 @@ def test_the_latest_curve_on_the_day_of_arrival_answers(spark):
     asked = spark.createDataFrame(rows + rows[:1], "request_id long, currency string, maturity long, requested_at timestamp_ntz")
     got = {r["request_id"]: (r["curve_id"], r["zero_rate"]) for r in rates.zero_rates_by_request_time(asked, points).collect()}
     assert got == {0: (1, 0.01), 1: (3, 0.03), 2: (3, None), 3: (None, None), 4: (None, None)}
+
+
+def test_a_nan_rate_is_no_point(spark):
+    rows = [(1, "20200101", "USD", days, rate) for days, rate in ((1, 1.0), (9, float("nan")), (9, float("nan")), (30, 2.0), (60, float("nan")))]
+    points = spark.createDataFrame(rows, "curve_id long, curve_date string, currency string, days long, rate double")
+    found = rates.curve_quality(points).first()
+    assert (found["n_rows"], found["n_incomplete"], found["n_points"], found["max_days"], found["n_repeated"]) == (5, 3, 2, 30, 0)
+    assert rates.zero_rate_at(points, 1, 40).first()["zero_rate"] is None
