@@ -60,8 +60,9 @@ def test_group_transform_is_the_only_python_step(spark, sf001):
 def test_factor_lines_are_ranked_in_blocks_never_per_whole_dataset(spark, odd_dir):
     from marketframe.plans import factors as FT
 
-    # The ranking path is in every plan; which datasets take it is decided by the data.
-    plan = _plan(FT.factor_table(FT.load_lines(spark, odd_dir)).table)
+    # Only datasets with irregular numbers are ranked, so leave a gap in all of them.
+    lines = FT.load_lines(spark, odd_dir)
+    plan = _plan(FT.first_lines(lines.where("line_no <> 2")))
     specs = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
     assert specs
     assert all("__mf_blk" in s for s in specs), specs
