@@ -1,40 +1,106 @@
 """Keep the panel feature table current while price rows keep arriving.
 
 A late row changes its neighbours: the return of the bar before it and the
-lagged and forward-filled volume features of the bars after it.  So each
-micro-batch
-
-1. appends its rows to a price history partitioned by ticker bucket (a hash
-   of the ticker) and batch;
-2. recomputes the features of the buckets it touched from their whole
-   history, with the same job as the batch feature table;
-3. replaces exactly those buckets of the feature table.
-
-The feature table never holds a stale copy of a row, rows are never dropped
-for being late, and a replayed batch rewrites the same partitions.  The
-number of touched buckets is at most ``buckets``, which bounds the one list
-Spark's driver handles.
+lagged and forward-filled volume features of the bars after it.  History and
+feature table are partitioned by ticker bucket (a hash of the ticker) and by the
+year that a bar's date text starts with.  Of every ticker and year, the few bars
+that other years can depend on are kept apart, its *edges*.  Each micro-batch
+
+1. appends its rows to the history;
+2. finds the years whose features can change: those with new rows, and those
+   next to them if edges between them changed;
+3. recomputes these from their own bars and the edges of all other years, with
+   the same job as the batch feature table, and replaces exactly these partitions.
+
+So a new trading day costs the current year, not the whole history.  The feature
+table never holds a stale copy of a row and rows are never dropped for being
+late.  Edges are replaced last, so a batch that is replayed after a failure finds
+the same changes again and rewrites the same partitions.  Spark's driver handles
+one list: the names of the partitions to replace.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketframe.plans.prices import COUNTRY, HI, LO, panel_features
+from marketframe.plans.prices import COUNTRY, HI, LO, PRICE_COLUMNS, in_period, panel_features
 from marketframe.sources.schemas import PRICE_DDL
 from marketframe.streaming.ingest import BATCH, run_until_caught_up, trigger_options
 
 PRICE_SCHEMA = PRICE_DDL
 FEATURE_COLUMNS = ["row_nr", "Ticker", "Date", "Return", "Volume", "ChangeVol", "LagVol", "ChangeLagVol"]
-BUCKET = "bucket"
+BUCKET, YEAR = "bucket", "year"
+_PARTITION = f"{BUCKET} INT, {YEAR} STRING"
+_EDGE_SCHEMA = f"row_nr BIGINT, Date STRING, Close DOUBLE, Volume BIGINT, Ticker STRING, Country STRING, edge STRING, {_PARTITION}"
 
 
-def ticker_bucket(buckets: int) -> F.Column:
+def ticker_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col("Ticker")), F.lit(buckets)).cast("int")
 
 
+def date_year() -> Column:
+    """Name of a bar's year; the names sort like the date texts, bars without a date last."""
+    return F.coalesce(F.concat(F.lit("d"), F.substring("Date", 1, 4)), F.lit("undated"))
+
+
+def _partition() -> Column:
+    return F.concat_ws("/", F.col(BUCKET).cast("string"), YEAR)
+
+
+def _replace(rows: DataFrame, path: str, *partition_by: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
+def year_edges(bars: DataFrame, kept: Column) -> DataFrame:
+    """The bars of each ticker and year that features of other years can depend on.
+
+    The first bar gives the return of the bar before it.  The last two ``kept``
+    bars, and the last two of them with a volume, give the volume features of the
+    bars after them.  Ranks up to two are cut before the shuffle, so a frequent
+    ticker is no burden.
+    """
+    series = Window.partitionBy(BUCKET, YEAR, "Ticker")
+
+    def nearest(rows: DataFrame, n: int, edge: str, *order: Column) -> DataFrame:
+        ranked = rows.withColumn("rank", F.row_number().over(series.orderBy(*order))).where(F.col("rank") <= n)
+        return ranked.select(*PRICE_COLUMNS, F.lit(edge).alias("edge"), BUCKET, YEAR)
+
+    bars = bars.where("Ticker is not null")
+    backwards = F.desc("Date"), F.desc("row_nr")
+    first = nearest(bars, 1, "first", F.asc("Date"), F.asc("row_nr"))
+    last = nearest(bars.where(kept), 2, "last", *backwards)
+    return first.unionByName(last).unionByName(nearest(bars.where(kept & F.col("Volume").isNotNull()), 2, "known", *backwards))
+
+
+def _edge_rows(edges: DataFrame) -> DataFrame:
+    """One row per ticker and year: which bars its edges are, and whether they hide all earlier years from later ones."""
+    edge = F.col("edge")
+    return edges.groupBy(BUCKET, "Ticker", YEAR).agg(
+        F.max(F.when(edge == "first", F.col("row_nr"))).alias("first"),
+        F.sort_array(F.collect_list(F.when(edge != "first", F.struct("edge", "row_nr")))).alias("last"),
+        (F.count(F.when(edge == "known", 1)) == 2).alias("closed"),
+    )
+
+
+def changed_neighbours(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Bucket and year of features that change with the edges of another year.
+
+    ``before`` and ``after`` hold all edges without and with the new rows.
+    """
+    keys = [BUCKET, "Ticker", YEAR]
+    was = _edge_rows(before).select(*keys, F.col("first").alias("old_first"), F.col("last").alias("old_last"))
+    years = _edge_rows(after).join(was, keys, "left")
+    new_first, new_last = ~F.col("first").eqNullSafe(F.col("old_first")), ~F.col("last").eqNullSafe(F.col("old_last"))
+    series = Window.partitionBy(BUCKET, "Ticker").orderBy(YEAR)
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    changed, closed = F.max(F.when(new_last, F.col(YEAR))).over(earlier), F.max(F.when(F.col("closed"), F.col(YEAR))).over(earlier)
+    reached = F.lead(new_first).over(series) | (changed >= F.coalesce(closed, F.lit("")))
+    # either side of the "or" is null where there is no such year
+    return years.select(BUCKET, YEAR, reached.alias("reached")).where("reached").select(BUCKET, YEAR)
+
+
 def start_feature_refresh(
     spark: SparkSession,
     incoming: str,
@@ -49,31 +115,39 @@ def start_feature_refresh(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Starts refreshing the feature table ``out`` from price files in ``incoming``."""
+    """Starts refreshing the feature table ``out`` from price files in ``incoming``.
+
+    ``history`` is the folder for the bars so far and their edges.
+    """
     reader = spark.readStream.schema(PRICE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.parquet(incoming).withColumn(BUCKET, ticker_bucket(buckets))
+    placed = {BUCKET: ticker_bucket(buckets), YEAR: date_year()}
+    rows = reader.parquet(incoming).withColumns(placed)
+    bars_path, edges_path = f"{history}/bars", f"{history}/edges"
+    spark.createDataFrame([], _EDGE_SCHEMA).write.mode("ignore").partitionBy(BUCKET, YEAR).parquet(edges_path)
+    kept = (F.col("Country") == F.lit(country)) & in_period(lo, hi)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET, BATCH)
-            .parquet(history)
-        )
-        touched = [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
+        _replace(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), bars_path, BUCKET, YEAR, BATCH)
+        touched = [r[0] for r in batch.select(_partition()).distinct().collect()]
         if not touched:
             return
-        past = spark.read.parquet(history).where(F.col(BUCKET).isin(touched)).drop(BATCH)
-        features = panel_features(past, country, lo, hi).withColumn(BUCKET, ticker_bucket(buckets))
-        (
-            features.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(out)
-        )
+        bars = spark.read.schema(f"{PRICE_SCHEMA}, {_PARTITION}, {BATCH} BIGINT").parquet(bars_path).drop(BATCH)
+        stored = spark.read.schema(_EDGE_SCHEMA).parquet(edges_path)
+        own_buckets = F.col(BUCKET).isin(sorted({int(p.split("/")[0]) for p in touched}))
+        stored = stored.where(own_buckets)
+        edges = year_edges(bars.where(_partition().isin(touched)), kept).persist()
+        current = stored.where(~_partition().isin(touched)).unionByName(edges)
+        stale = sorted({*touched, *(r[0] for r in changed_neighbours(stored, current).select(_partition()).distinct().collect())})
+
+        is_stale = _partition().isin(stale)
+        around = current.where(~is_stale).dropDuplicates(["row_nr"])
+        needed = bars.where(is_stale).select(*PRICE_COLUMNS).unionByName(around.select(*PRICE_COLUMNS))
+        features = panel_features(needed, country, lo, hi).withColumns(placed)
+        _replace(features.where(is_stale), out, BUCKET, YEAR)
+        _replace(edges, edges_path, BUCKET, YEAR)
+        edges.unpersist()
 
     return (
         rows.writeStream.foreachBatch(refresh)
@@ -89,7 +163,7 @@ def refresh_available(spark: SparkSession, incoming: str, history: str, out: str
 
 FEATURE_SCHEMA = (
     "row_nr BIGINT, Ticker STRING, Date STRING, Return DOUBLE, Volume BIGINT, ChangeVol DOUBLE, "
-    "LagVol BIGINT, ChangeLagVol DOUBLE, bucket INT"
+    f"LagVol BIGINT, ChangeLagVol DOUBLE, {_PARTITION}"
 )
 
 

@@ -1,4 +1,6 @@
+import glob
 import os
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -134,3 +136,24 @@ def test_feature_stream_updates_rows_for_late_bars(spark, scratch):
     assert sorted(got) == sorted(want) == [1, 2, 3, 4]
     for k in want:
         assert tuple(got[k]) == tuple(want[k])
+
+
+def test_feature_stream_follows_changes_across_years(spark, scratch):
+    """Made-up bars with gaps, missing volumes and other markets, in deliveries of random order."""
+    draw = random.Random(11)
+    bars = []
+    for i in range(159):
+        date = None if draw.random() < 0.04 else f"{draw.choice([1999, 2000, 2001, 2003, 2004])}-0{draw.randint(1, 4)}-1{draw.randint(0, 9)} 00:00:00-05:00"
+        close, volume = draw.choice([None, 0.0, 5.0, 7.0, 9.0]), draw.choice([None, None, 0, 10, 20, 30])
+        bars.append((i, date, close, close, close, close, volume, 0.0, 0.0, draw.choice(["QVZ", "ABC", "X", None]), draw.choice(["usa", "usa", "canada"])))
+    paths = [f"{scratch}/{name}" for name in ("in", "history", "out", "checkpoint")]
+    draw.shuffle(bars)
+    written = set()
+    for first, last in ((0, 120), (120, 158), (158, 159)):
+        spark.createDataFrame(bars[first:last], PRICE_SCHEMA).coalesce(1).write.mode("append").parquet(paths[0])
+        feature_stream.refresh_available(spark, *paths)
+        want = P.panel_features(spark.createDataFrame(bars[:last], PRICE_SCHEMA)).select(*feature_stream.FEATURE_COLUMNS)
+        got = feature_stream.feature_table(spark, paths[2])
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+        before, written = written, set(glob.glob(f"{paths[2]}/**/*.parquet", recursive=True))
+    assert before & written, "one bar must not rewrite the whole table"
