@@ -44,7 +44,8 @@ def number_lines(text: DataFrame) -> DataFrame:
             F.lit(0),
         ).alias("__mf_offset"),
     )
-    numbered = tagged.join(offsets, ["file", "block_start"])
+    # One row per split: lines stay in the task that reads them.
+    numbered = tagged.join(F.broadcast(offsets), ["file", "block_start"])
     pos = F.col("__mf_offset") + (F.col("__mf_id") - F.col("__mf_first")) + 1
     return numbered.select("file", pos.cast("long").alias("line_pos"), "value")
 
