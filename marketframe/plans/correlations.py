@@ -13,8 +13,11 @@ from marketframe.plans.adjusted_bars import adjusted_bars_job
 
 #: Fewest common days of a pair.
 LEAST_DAYS = 20
-#: Listings of a block, on average. A task compares the series of two blocks.
-BLOCK = 64
+#: Listings of a block, on average. A task compares the series of two blocks, about
+#: 20 MB each for ten years of days. Each series is sent once per block of its country.
+BLOCK = 512
+#: Series compared with one other at a time, so that the work stays in the CPU's cache.
+TILE = 64
 #: Returns that differ by less than this are equal but for rounding.
 SAME_RETURN = 1e-12
 _PAIRS = "country string, listing_a long, listing_b long, n_days long, correlation double"
@@ -45,6 +48,22 @@ def _correlations(x: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.nda
     return n, (deviations(np.broadcast_to(x, others.shape)) * deviations(others)).sum(axis=1)
 
 
+def deal_into_blocks(series: DataFrame, listings: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Each listing's series once for every pair of blocks of its country that holds it."""
+    blocks = listings.groupBy("country").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    own = F.pmod(F.xxhash64("listing_id"), F.col("blocks"))
+    dealt = series.join(blocks, "country").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.select(
+        "country",
+        F.least("own", "other").alias("left"),
+        F.greatest("own", "other").alias("right"),
+        "own",
+        "listing_id",
+        F.col("series.day").alias("days"),
+        F.col("series.Return").alias("returns"),
+    )
+
+
 def return_correlations(returns: DataFrame, listings: DataFrame, least_days: int = LEAST_DAYS, block: int = BLOCK) -> DataFrame:
     """Correlation of every two listings of a country over the days on which both have a return.
 
@@ -61,18 +80,6 @@ def return_correlations(returns: DataFrame, listings: DataFrame, least_days: int
     dated = F.sort_array(F.collect_list(F.struct(F.unix_date("day").alias("day"), "Return")))
     series = known.groupBy("listing_id").agg(dated.alias("series")).where(F.size("series") >= least_days)
     series = series.join(listings.select("listing_id", "country"), "listing_id").where("country is not null")
-    blocks = listings.groupBy("country").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    own = F.pmod(F.xxhash64("listing_id"), F.col("blocks"))
-    dealt = series.join(blocks, "country").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select(
-        "country",
-        F.least("own", "other").alias("left"),
-        F.greatest("own", "other").alias("right"),
-        "own",
-        "listing_id",
-        F.col("series.day").alias("days"),
-        F.col("series.Return").alias("returns"),
-    )
 
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         both = pd.concat(list(parts), ignore_index=True)
@@ -83,8 +90,10 @@ def return_correlations(returns: DataFrame, listings: DataFrame, least_days: int
         for listing, x in zip(one["listing_id"], _series_table(one, days)):
             # within a block, each pair is met twice and kept once
             mine = ids > listing if first == second else ids != listing
+            theirs = others[mine]
             with np.errstate(invalid="ignore", divide="ignore"):
-                n, r = _correlations(x, others[mine])
+                tiles = [_correlations(x, theirs[i : i + TILE]) for i in range(0, max(len(theirs), 1), TILE)]
+            n, r = (np.concatenate(part) for part in zip(*tiles))
             r = np.where(np.abs(r) < 1e-9, 0, np.clip(r, -1, 1))
             pairs = {
                 "country": both["country"].iloc[0],
@@ -95,7 +104,7 @@ def return_correlations(returns: DataFrame, listings: DataFrame, least_days: int
             }
             yield pd.DataFrame(pairs)[n >= least_days]
 
-    return dealt.groupBy("country", "left", "right").applyInPandas(compare, _PAIRS)
+    return deal_into_blocks(series, listings, block).groupBy("country", "left", "right").applyInPandas(compare, _PAIRS)
 
 
 def return_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:

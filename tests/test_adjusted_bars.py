@@ -129,3 +129,10 @@ def test_forecasts_without_anything_to_learn(spark):
     bars = bars_of(spark, 1, 1, lambda *_: 1.0).selectExpr("listing_id", "date'2005-05-02' day", "Close", "Volume", "Dividends", "Splits")
     result = forecasts.forecast_returns(bars)
     assert [(x["Return"], x["forecast"]) for x in result.forecasts.collect()] == [(None, 0.0)] and result.model is None
+
+
+def test_correlations_send_a_series_once_in_a_country_of_some_hundred_listings(spark):
+    listings = spark.range(300).selectExpr("id AS listing_id", "'usa' AS country")
+    series = listings.selectExpr("*", "array(named_struct('day', 1, 'Return', 0.5D)) AS series")
+    assert correlations.deal_into_blocks(series, listings).count() == 300
+    assert correlations.deal_into_blocks(series, listings, 100).count() == 900
