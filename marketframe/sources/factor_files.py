@@ -27,7 +27,8 @@ HEADER_LINES = 1
 
 def dataset_name(file: F.Column) -> F.Column:
     """File name without its directory and its '.csv' extension."""
-    return F.regexp_extract(file, r"([^/]+?)(\.[cC][sS][vV])?$", 1)
+    # On a whole path the pattern would be tried from every character, for every line.
+    return F.regexp_extract(F.substring_index(file, "/", -1), r"^([^/]+?)(\.[cC][sS][vV])?$", 1)
 
 
 def factor_lines_from_text(lines: DataFrame, n: int = MONTHLY_LINES) -> DataFrame:

@@ -42,9 +42,13 @@ def start_factor_ingest(
     )
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        result = normalise(factor_lines_from_text(batch, n))
-        write_batch(result.table, f"{out}/table", batch_id)
-        write_batch(result.rejected, f"{out}/rejected", batch_id)
+        counted = factor_lines_from_text(batch, n).persist()  # three passes follow: the verdicts and two tables
+        try:
+            result = normalise(counted)
+            write_batch(result.table, f"{out}/table", batch_id)
+            write_batch(result.rejected, f"{out}/rejected", batch_id)
+        finally:
+            counted.unpersist()
 
     return (
         lines.writeStream.foreachBatch(land)

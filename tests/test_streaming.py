@@ -78,6 +78,24 @@ def test_factor_stream_first_lines_only(spark, scratch):
     assert factor_stream.rejected_files(spark, out).count() == 0
 
 
+def test_factor_stream_parses_each_line_once(spark, scratch, monkeypatch):
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/one.csv", "w") as f:
+        f.write(FACTOR_FILE)
+    plans, write = [], factor_stream.write_batch
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def noted(df, *where):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *where)
+
+    monkeypatch.setattr(factor_stream, "write_batch", noted)
+    factor_stream.ingest_available(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    # Both tables read the lines that were parsed and kept for this batch, which are let go afterwards.
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
 def test_rate_stream_answers_each_request_once(spark, scratch):
     incoming, curves, out, ck = f"{scratch}/in", f"{scratch}/curves", f"{scratch}/out", f"{scratch}/ck"
     os.makedirs(incoming)
